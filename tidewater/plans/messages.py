@@ -88,3 +88,52 @@ def store_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_within_10_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.drop_resends(distinct_topic(spark, tables_dir), 600)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for jobs SQL can state exactly.
+
+# One row per message position, then per-partition delivery figures.
+DELIVERY_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages)
+SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset,
+       max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(*) AS gaps,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM m GROUP BY topic, "partition"
+"""
+
+MESSAGE_SIZE_STATS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM topic_messages)
+SELECT topic, "partition", count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       coalesce(sum(octet_length(value)), 0) AS total_bytes,
+       min(octet_length(value)) AS min_bytes, max(octet_length(value)) AS max_bytes,
+       avg(octet_length(value)) AS avg_bytes
+FROM m GROUP BY topic, "partition"
+"""
+
+DUPLICATE_PAYLOADS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM topic_messages)
+SELECT value, count(*) AS copies, count(DISTINCT (topic, "partition")) AS partitions,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM m WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
+"""
+
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages),
+l AS (SELECT *, max(epoch_us("timestamp")) OVER (
+          PARTITION BY topic, "partition" ORDER BY "offset"
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_us("timestamp") AS lag_us
+      FROM m)
+SELECT topic, "partition", "offset", "timestamp", lag_us FROM l WHERE lag_us > 60000000
+"""
+
+DEDUP_WITHIN_10_MINUTES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM topic_messages),
+p AS (SELECT *, lag("timestamp") OVER (
+          PARTITION BY value ORDER BY "timestamp", topic, "partition", "offset") AS prev
+      FROM m WHERE value IS NOT NULL)
+SELECT topic, "partition", "offset", "timestamp", value FROM p
+WHERE prev IS NULL OR "timestamp" - prev > INTERVAL 10 MINUTE
+UNION ALL
+SELECT topic, "partition", "offset", "timestamp", value FROM m WHERE value IS NULL
+"""

@@ -73,3 +73,106 @@ def age_quantiles_by_nation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_profile_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode(store(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for jobs SQL can state exactly.
+# Nation keys use trim, which removes spaces only; that is the padding the table carries.
+
+COLUMN_NULL_RATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) AS null_fraction FROM profile_store"
+    for c in ["full_name", "gender", "age", "address", "city", "email", "phone", "nation",
+              "username", "registered_date", "zip", "latitude", "longitude", "picture"])
+
+POSTCODE_HASH_GROUP_SIZES_SQL = """
+SELECT zip, count(*) AS rows, count(DISTINCT username) AS users
+FROM profile_store WHERE zip IS NOT NULL GROUP BY zip
+"""
+
+USERNAME_CONFLICTS_SQL = """
+SELECT username, count(DISTINCT lower(trim(email))) AS emails, count(*) AS rows
+FROM profile_store WHERE username IS NOT NULL GROUP BY username
+HAVING count(DISTINCT lower(trim(email))) >= 2
+"""
+
+NATION_SUMMARY_SQL = """
+SELECT lower(trim(nation)) AS nation_key, count(*) AS rows, count(DISTINCT username) AS users,
+       avg(CASE WHEN regexp_full_match(age, '[0-9]+') THEN CAST(age AS DOUBLE) END) AS avg_age
+FROM profile_store GROUP BY 1
+"""
+
+NATION_GENDER_ROLLUP_SQL = """
+SELECT CASE GROUPING(nation_key, gender) WHEN 0 THEN 'nation_gender' WHEN 1 THEN 'nation' ELSE 'all' END
+         AS level, nation_key, gender, count(*) AS rows
+FROM (SELECT lower(trim(nation)) AS nation_key, gender FROM profile_store)
+GROUP BY ROLLUP (nation_key, gender)
+"""
+
+REGISTRATION_COHORTS_SQL = """
+SELECT strftime(make_timestamp(epoch_us(registered_date)), '%Y-%m') AS cohort, count(*) AS rows,
+       count(DISTINCT username) AS users
+FROM profile_store WHERE registered_date IS NOT NULL GROUP BY 1
+"""
+
+EMAIL_DOMAIN_COUNTS_SQL = """
+WITH e AS (SELECT lower(trim(email)) AS email FROM profile_store WHERE email IS NOT NULL),
+d AS (SELECT email, regexp_extract(email, '@([^@]*)$', 1) AS domain FROM e WHERE contains(email, '@'))
+SELECT domain, count(*) AS rows, count(DISTINCT email) AS emails FROM d WHERE domain <> '' GROUP BY domain
+"""
+
+GEO_GRID_DENSITY_SQL = """
+SELECT CAST(floor(latitude) AS INTEGER) AS lat_cell, CAST(floor(longitude) AS INTEGER) AS lon_cell,
+       count(*) AS rows, count(DISTINCT username) AS users
+FROM profile_store
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+GROUP BY 1, 2
+"""
+
+TOP_CITIES_PER_NATION_SQL = """
+WITH c AS (SELECT lower(trim(nation)) AS nation_key, city, count(*) AS rows FROM profile_store
+           WHERE nation IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY nation_key ORDER BY rows DESC) AS INTEGER) AS rank FROM c)
+SELECT nation_key, city, rows, rank FROM r WHERE rank <= 3
+"""
+
+UNKNOWN_COUNTRIES_SQL = """
+SELECT nation, count(*) AS rows, count(DISTINCT username) AS users FROM profile_store
+WHERE nation IS NOT NULL AND lower(trim(nation)) NOT IN (SELECT lower(trim(country)) FROM country_codes)
+GROUP BY nation
+"""
+
+ENRICH_WITH_COUNTRY_SQL = """
+SELECT p.*, c.iso2, c.continent, c.calling_code
+FROM profile_store p LEFT JOIN country_codes c ON lower(trim(p.nation)) = lower(trim(c.country))
+"""
+
+PSEUDONYMIZE_CONTACT_FIELDS_SQL = """
+SELECT full_name, gender, age, address, city,
+       CAST(CAST('0x' || md5(email) AS UHUGEINT) AS VARCHAR) AS email,
+       CAST(CAST('0x' || md5(phone) AS UHUGEINT) AS VARCHAR) AS phone,
+       nation, username, registered_date, zip, latitude, longitude, picture
+FROM profile_store
+"""
+
+PROFILE_FIELD_CHECKS_SQL = """
+SELECT 'age' AS check_name, count(*) AS rows, count(*) FILTER (WHERE age IS NULL) AS nulls,
+       count(*) FILTER (WHERE age IS NOT NULL AND NOT (regexp_full_match(age, '[0-9]+')
+                        AND TRY_CAST(age AS HUGEINT) <= 130)) AS failed FROM profile_store
+UNION ALL
+SELECT 'email', count(*), count(*) FILTER (WHERE email IS NULL),
+       count(*) FILTER (WHERE email IS NOT NULL AND NOT regexp_full_match(email, '[^\\s@]+@[^\\s@]*\\.[^\\s@]*'))
+FROM profile_store
+UNION ALL
+SELECT 'latitude', count(*), count(*) FILTER (WHERE latitude IS NULL),
+       count(*) FILTER (WHERE latitude IS NOT NULL AND NOT (latitude BETWEEN -90 AND 90 AND NOT isnan(latitude)))
+FROM profile_store
+UNION ALL
+SELECT 'longitude', count(*), count(*) FILTER (WHERE longitude IS NULL),
+       count(*) FILTER (WHERE longitude IS NOT NULL
+                        AND NOT (longitude BETWEEN -180 AND 180 AND NOT isnan(longitude)))
+FROM profile_store
+UNION ALL
+SELECT 'zip', count(*), count(*) FILTER (WHERE zip IS NULL),
+       count(*) FILTER (WHERE zip IS NOT NULL AND NOT regexp_full_match(zip, '[0-9]{1,39}'))
+FROM profile_store
+"""

@@ -107,3 +107,45 @@ def reverse_zip_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     zips = (read_table(spark, tables_dir, "profile_store").filter(F.col("zip").isNotNull())
             .groupBy("zip").agg(F.count(F.lit(1)).alias("rows")))
     return zips.join(candidates, "zip").select("zip", "postcode_text", "rows")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for jobs SQL can state exactly.
+
+# One row per request with its reject reason (NULL when accepted).
+_CLASSIFIED_SQL = """
+WITH r AS (SELECT DISTINCT * FROM api_responses),
+c AS (SELECT *, CASE
+    WHEN status IS NULL THEN 'connection_error'
+    WHEN status <> 200 THEN 'http_status'
+    WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'invalid_body'
+    WHEN coalesce(json_type(body, '$.results'), '') <> 'ARRAY'
+      OR json_array_length(body, '$.results') = 0
+      OR json_type(body, '$.results[0]') <> 'OBJECT' THEN 'no_results'
+  END AS reason FROM r)
+"""
+
+KEEP_OK_RESPONSES_SQL = "SELECT DISTINCT * FROM api_responses WHERE status = 200"
+
+REJECT_RESPONSES_SQL = _CLASSIFIED_SQL + """
+SELECT request_id, status, error, reason FROM c WHERE reason IS NOT NULL
+"""
+
+FETCH_OUTCOMES_BY_RUN_SQL = _CLASSIFIED_SQL + """,
+t AS (SELECT producer, run_id, try_number, count(*) AS requests,
+             count(*) FILTER (WHERE reason IS NULL) AS accepted,
+             count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+             count(*) FILTER (WHERE status IS NULL) AS connection_errors,
+             min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at
+      FROM c GROUP BY producer, run_id, try_number)
+SELECT t.*, try_number < max(try_number) OVER (PARTITION BY producer, run_id) AS retried FROM t
+"""
+
+ERROR_STREAKS_SQL = _CLASSIFIED_SQL + """,
+o AS (SELECT *, sum(CASE WHEN reason IS NULL THEN 1 ELSE 0 END) OVER (
+          PARTITION BY producer ORDER BY requested_at, request_id
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS streak FROM c)
+SELECT producer, arg_min(request_id, (requested_at, request_id)) AS first_request_id,
+       arg_max(request_id, (requested_at, request_id)) AS last_request_id,
+       min(requested_at) AS streak_start, max(requested_at) AS streak_end, count(*) AS failures
+FROM o WHERE reason IS NOT NULL GROUP BY producer, streak
+"""
