@@ -18,8 +18,10 @@ from tidewater.schemas import (
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message position."""
-    return messages.dropDuplicates(MESSAGE_POSITION)
+    """One row per message position. Copies of a message are identical in every
+    column, so a whole-row ``distinct`` over the selected columns removes them; it
+    hashes the rows (no sort). Select the needed columns first to shuffle less."""
+    return messages.distinct()
 
 
 def decode_message_value(messages: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def unknown_payload_keys(messages: DataFrame) -> DataFrame:
             .filter(is_json_object(text))
             .select(*MESSAGE_POSITION, "timestamp",
                     F.explode(F.array_except(keys, known)).alias("key_name"))
-            .dropDuplicates(["key_name", *MESSAGE_POSITION])
+            .distinct()
             .groupBy("key_name")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_offset_time")))
 
@@ -162,7 +164,7 @@ def sample_messages(messages: DataFrame, fraction: float = 0.01, seed: int = 0)
     the sample is shuffled."""
     h = F.xxhash64(F.col("topic"), F.col("partition"), F.col("offset"), F.lit(int(seed)))
     u = F.shiftrightunsigned(h, 11) / float(1 << 53)
-    return messages.filter(u < F.lit(float(fraction))).dropDuplicates(MESSAGE_POSITION)
+    return messages.filter(u < F.lit(float(fraction))).distinct()
 
 
 def message_day(ts: str = "timestamp") -> Column:

@@ -19,15 +19,18 @@ REJECT_REASONS = ["connection_error", "http_status", "invalid_body", "no_results
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per request: landed copies of a response share its request_id."""
-    return responses.dropDuplicates(["request_id"])
+    """One row per request. Landed copies of a response are identical in every column,
+    so a whole-row ``distinct`` removes them; it hashes the rows (no sort)."""
+    return responses.distinct()
 
 
 def with_envelope(responses: DataFrame) -> DataFrame:
     """Adds ``results`` (each element as JSON text, NULL when the body has no array there)
     and ``reason`` (NULL for accepted responses, else the first failing check)."""
     env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, STRICT_JSON_OPTIONS)
-    parsed = responses.withColumn("_env", env)
+    # The body is parsed once: a one-element generator keeps later filters on the
+    # parsed value from being pushed below it (which would parse the body again).
+    parsed = responses.select("*", F.explode(F.array(env)).alias("_env"))
     corrupt = F.col("_env._corrupt_record").isNotNull()
     # A corrupt record is either malformed text or a valid object whose results is not an
     # array; the second parse only runs for those rare rows.

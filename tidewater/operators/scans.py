@@ -11,7 +11,9 @@ order (a time slice or an offset range):
 3. an equi-join on (key, bucket) combines the two. The big side is already
    partitioned by (key, bucket) for step 1, so the join adds no second shuffle of it.
 
-The bucket column must be non-decreasing in the order.
+The bucket column must be non-decreasing in the order. The per-bucket aggregate is
+computed from the windowed rows, which are already partitioned by (key, bucket), so
+Spark reuses that one shuffle of the input for the aggregate and the join.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +25,7 @@ def with_running_max(df: DataFrame, keys, bucket: str, order, value: str, out: s
     inner = Window.partitionBy(*keys, bucket).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)
     rows = df.withColumn("_in_bucket", F.max(value).over(inner))
-    per_bucket = df.groupBy(*keys, bucket).agg(F.max(value).alias("_bucket_max"))
+    per_bucket = rows.groupBy(*keys, bucket).agg(F.max(value).alias("_bucket_max"))
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*keys, bucket, F.max("_bucket_max").over(before).alias("_before"))
     return (rows.join(carried, [*keys, bucket], "left")
@@ -36,7 +38,7 @@ def with_running_sum(df: DataFrame, keys, bucket: str, order, value: str, out: s
     inner = Window.partitionBy(*keys, bucket).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, 0)
     rows = df.withColumn("_in_bucket", F.sum(value).over(inner))
-    per_bucket = df.groupBy(*keys, bucket).agg(F.sum(value).alias("_bucket_sum"))
+    per_bucket = rows.groupBy(*keys, bucket).agg(F.sum(value).alias("_bucket_sum"))
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*keys, bucket,
                                 F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0)).alias("_before"))
@@ -52,7 +54,7 @@ def with_previous(df: DataFrame, keys, bucket: str, order, carry, out: str) -> D
     row = F.struct(*[F.col(c) for c in fields])
     inner = Window.partitionBy(*keys, bucket).orderBy(*order)
     rows = df.withColumn("_in_bucket", F.lag(row).over(inner))
-    per_bucket = df.groupBy(*keys, bucket).agg(F.max(row).alias("_last"))
+    per_bucket = rows.groupBy(*keys, bucket).agg(F.max(row).alias("_last"))
     before = Window.partitionBy(*keys).orderBy(bucket)
     carried = per_bucket.select(*keys, bucket, F.lag("_last").over(before).alias("_before"))
     return (rows.join(carried, [*keys, bucket], "left")

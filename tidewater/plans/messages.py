@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import history, messages as M, sketches
 from tidewater.schemas import MESSAGE_POSITION
+from tidewater.sinks.workspace import stager
 from tidewater.sources import read_table
 
 
@@ -12,8 +13,13 @@ def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "topic_messages")
 
 
-def distinct_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.distinct_messages(topic(spark, tables_dir))
+def distinct_topic(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """One row per message, with only ``columns`` (all seven when none are given); the
+    projection comes first so the de-duplication shuffles only what the job reads."""
+    msgs = topic(spark, tables_dir)
+    if columns:
+        msgs = msgs.select(*MESSAGE_POSITION, *[c for c in columns if c not in MESSAGE_POSITION])
+    return M.distinct_messages(msgs)
 
 
 def parsed_messages(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
@@ -25,19 +31,19 @@ def parsed_messages(spark: SparkSession, tables_dir: str, distinct: bool = True)
 
 
 def decode_message_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.decode_message_value(distinct_topic(spark, tables_dir))
+    return M.decode_message_value(distinct_topic(spark, tables_dir, "value"))
 
 
 def parse_profile_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.parse_profile_json(distinct_topic(spark, tables_dir))
+    return M.parse_profile_json(distinct_topic(spark, tables_dir, "value"))
 
 
 def parse_registered_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.parse_registered_date(distinct_topic(spark, tables_dir))
+    return M.parse_registered_date(distinct_topic(spark, tables_dir, "value"))
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.with_quarantine_reason(distinct_topic(spark, tables_dir)).select(*MESSAGE_POSITION, "reason")
+    return M.with_quarantine_reason(distinct_topic(spark, tables_dir, "value")).select(*MESSAGE_POSITION, "reason")
 
 
 def unknown_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,19 +51,20 @@ def unknown_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.message_size_stats(distinct_topic(spark, tables_dir))
+    return M.message_size_stats(distinct_topic(spark, tables_dir, "value"))
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.duplicate_payloads(distinct_topic(spark, tables_dir))
+    return M.duplicate_payloads(distinct_topic(spark, tables_dir, "timestamp", "value"))
 
 
 def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.delivery_report(distinct_topic(spark, tables_dir))
+    return M.delivery_report(distinct_topic(spark, tables_dir, "timestamp"))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.late_messages(distinct_topic(spark, tables_dir))
+    stage = stager(spark, "late_messages")
+    return M.late_messages(stage(distinct_topic(spark, tables_dir, "timestamp")))
 
 
 def sample_messages_per_partition(spark: SparkSession, tables_dir: str,
@@ -78,7 +85,7 @@ def latest_profile_per_username(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.profile_versions(parsed_messages(spark, tables_dir))
+    return history.profile_versions(parsed_messages(spark, tables_dir), stager(spark, "profile_versions"))
 
 
 def store_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +94,8 @@ def store_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_within_10_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.drop_resends(distinct_topic(spark, tables_dir), 600)
+    stage = stager(spark, "dedup_within_10_minutes")
+    return history.drop_resends(stage(distinct_topic(spark, tables_dir, "timestamp", "value")), 600)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for jobs SQL can state exactly.

@@ -8,6 +8,7 @@ from tidewater.operators import history, responses as R, sketches
 from tidewater.operators.messages import parse_profile_value
 from tidewater.operators.publish import profile_message_value
 from tidewater.schemas import PROFILE_FIELDS
+from tidewater.sinks.workspace import stager
 from tidewater.sources import read_table
 
 
@@ -90,7 +91,8 @@ def retry_resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def error_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.error_streaks(classified_responses(spark, tables_dir))
+    classified = classified_responses(spark, tables_dir).select("producer", "requested_at", "request_id", "reason")
+    return history.error_streaks(stager(spark, "error_streaks")(classified))
 
 
 def fetch_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,3 +38,22 @@ def hadoop_path(spark: SparkSession, path: str):
 def total_bytes(spark: SparkSession, path: str) -> int:
     fs, p = hadoop_path(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def stager(spark: SparkSession, job: str):
+    """A function that writes a DataFrame to a new Parquet folder of this run and
+    returns it read back.
+
+    Jobs whose plan reads one input in several branches (an ordered scan needs a
+    window branch and an aggregate branch) stage that input once, so the upstream scan,
+    de-duplication and JSON parsing run once, and a lost executor only costs the
+    staged files it was writing, not the lineage back to the source.
+    """
+    root = new_run_dir(spark, job)
+    count = iter(range(1 << 30))
+
+    def stage(df):
+        path = os.path.join(root, f"stage-{next(count)}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    return stage
