@@ -69,7 +69,8 @@ def compact(df: DataFrame, source_path: str, root: str, target_file_bytes: int =
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; timestamps as ISO-8601 UTC text. Values are written exactly,
     edge white space included (Spark's CSV writer trims it unless told not to); NULL is
-    an empty field and the empty string a quoted empty field."""
+    an empty field and the empty string a quoted empty field. Spark's own CSV reader
+    reads both back as NULL; other tools can tell them apart."""
     (df.write.mode("errorifexists")
      .option("header", "true")
      .option("ignoreLeadingWhiteSpace", "false")
