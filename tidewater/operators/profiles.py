@@ -26,20 +26,32 @@ def country_lookup(countries: DataFrame) -> DataFrame:
             .select("_nation_key", "_c.iso2", "_c.continent", "_c.calling_code"))
 
 
+# Largest lookup that is shipped to every task instead of shuffling the profiles.
+BROADCAST_ROWS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows (checked with a
+    bounded count); otherwise left to the planner, which then shuffles both sides."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def enrich_with_country(profiles: DataFrame, countries: DataFrame) -> DataFrame:
     """Every profile row plus iso2, continent and calling_code of its country.
 
-    The lookup is a fixed reference table (one row per country spelling), so it is
-    broadcast; the profile side is never shuffled.
+    The lookup is a reference table with one row per country spelling; after a size
+    check it is broadcast and the profile side is never shuffled.
     """
-    lookup = F.broadcast(country_lookup(countries))
+    lookup = small_side(country_lookup(countries))
     keyed = with_nation_key(profiles, "_nation_key")
     return keyed.join(lookup, "_nation_key", "left").select(*PROFILE_FIELDS, "iso2", "continent", "calling_code")
 
 
 def unknown_countries(profiles: DataFrame, countries: DataFrame) -> DataFrame:
     """Nation spellings, exactly as stored, that the country lookup cannot resolve."""
-    lookup = F.broadcast(country_lookup(countries).select("_nation_key"))
+    lookup = small_side(country_lookup(countries).select("_nation_key"))
     keyed = with_nation_key(profiles.filter(F.col("nation").isNotNull()), "_nation_key")
     return (keyed.join(lookup, "_nation_key", "left_anti")
             .groupBy("nation")

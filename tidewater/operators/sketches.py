@@ -20,7 +20,8 @@ def approx_distinct_users_per_day(parsed: DataFrame, lg_config_k: int = 14) -> D
 
 
 def _misra_gries(counters: int, column: str):
-    """Per-partition Misra-Gries summary with at most ``counters`` entries.
+    """Per-partition Misra-Gries summary with at most ``counters`` entries, plus one row
+    with a NULL value holding the number of non-null values the partition saw.
 
     Each entry under-counts its item by at most n / (counters + 1), where n is the
     number of items the partition saw; summaries of partitions add up with the same
@@ -28,14 +29,16 @@ def _misra_gries(counters: int, column: str):
     """
     def summarize(batches):
         summary = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
-            counts = batch[column].dropna().value_counts()
-            summary = summary.add(counts, fill_value=0)
+            values = batch[column].dropna()
+            seen += len(values)
+            summary = summary.add(values.value_counts(), fill_value=0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        if len(summary):
-            yield pd.DataFrame({column: summary.index.astype(str), "estimate": summary.values.astype("int64")})
+        yield pd.DataFrame({column: [None] + [str(v) for v in summary.index],
+                            "estimate": [seen] + [int(c) for c in summary.values]})
     return summarize
 
 
@@ -43,19 +46,19 @@ def heavy_hitters(rows: DataFrame, column: str, share: float = 0.005, counters:
     """Values of ``column`` holding at least ``share`` of the non-null rows.
 
     One pass builds a Misra-Gries summary per partition (at most ``counters`` values
-    each, so memory does not grow with the data); summaries are summed by value in a
-    small shuffle. An estimate is low by at most N / (counters + 1), so every value at
-    or above ``share`` is reported and values below ``share - 1 / (counters + 1)`` are
-    not. ``messages_approx`` is that estimate.
+    each, so memory does not grow with the data) and counts the partition's values;
+    summaries are summed by value in a small shuffle. An estimate is low by at most
+    N / (counters + 1), so every value at or above ``share`` is reported and values below
+    ``share - 1 / (counters + 1)`` are not. ``messages_approx`` is that estimate.
     """
     slack = 1.0 / (counters + 1)
-    # One row: the number of non-null values. Joined by broadcast on a constant key.
-    total = rows.filter(F.col(column).isNotNull()).agg(F.count(F.lit(1)).alias("_n")) \
-        .withColumn("_one", F.lit(1))
     summaries = rows.select(column).mapInPandas(
         _misra_gries(counters, column), f"{column} string, estimate long")
     merged = summaries.groupBy(column).agg(F.sum("estimate").alias("messages_approx"))
-    return (merged.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    # One row: N, the number of non-null values. Joined by broadcast on a constant key.
+    total = merged.filter(F.col(column).isNull()).select(F.col("messages_approx").alias("_n"), F.lit(1).alias("_one"))
+    return (merged.filter(F.col(column).isNotNull()).withColumn("_one", F.lit(1))
+            .join(F.broadcast(total), "_one")
             .filter(F.col("messages_approx") >= F.col("_n") * (share - slack))
             .select(column, F.col("messages_approx").cast("bigint")))
 
