@@ -103,3 +103,11 @@ def test_sample_is_reproducible_and_positional(spark):
         assert abs(k - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
     changed = spark.createDataFrame([(None, b"other", "t", i % 4, i, T0, 0) for i in range(20000)], MESSAGE_SCHEMA)
     assert {r.offset for r in M.sample_messages(changed, 0.01, 7).collect()} == a
+
+
+def test_message_quality_by_day(spark):
+    classified = M.with_quarantine_reason(M.distinct_messages(topic(spark)))
+    days = M.message_quality_by_day(classified).collect()
+    assert sum(r.messages for r in days) == len(PAYLOADS)
+    assert sum(r.clean for r in days) + sum(r.empty + r.not_utf8 + r.not_json + r.not_object + r.bad_field
+                                           for r in days) == len(PAYLOADS)

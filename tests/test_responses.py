@@ -92,3 +92,11 @@ def test_null_name_parts_and_string_postcode(spark):
     missing = spark.createDataFrame([(2, "p", "r", 1, 0, None, "u", 200, body([{"login": {}}]), None, 1)], RESPONSE_SCHEMA)
     pc = R.md5_decimal_postcode(R.accepted_responses(R.with_envelope(missing))).first()
     assert pc.postcode_text == "None" and pc.zip == str(int(hashlib.md5(b"None").hexdigest(), 16))
+
+
+def test_reject_rate_by_hour(spark):
+    classified = R.with_envelope(R.distinct_responses(responses(spark)))
+    row = R.reject_rate_by_hour(classified).first()
+    assert (row.requests, row.rejected, row.http_status, row.connection_error, row.invalid_body,
+            row.no_results) == (12, 10, 2, 1, 3, 4)
+    assert row.rejected_share == 10 / 12

@@ -167,5 +167,9 @@ def sample_messages(messages: DataFrame, fraction: float = 0.01, seed: int = 0)
     return messages.filter(u < F.lit(float(fraction))).distinct()
 
 
-def message_day(ts: str = "timestamp") -> Column:
-    return utc_date(ts)
+def message_quality_by_day(classified: DataFrame) -> DataFrame:
+    """Per UTC day of the message timestamp: messages, those that land cleanly, and one
+    count per quarantine reason (``classified`` carries ``with_quarantine_reason``)."""
+    counts = [F.count_if(F.col("reason") == r).alias(r) for r in QUARANTINE_REASONS]
+    return (classified.groupBy(utc_date("timestamp").alias("day"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("clean"), *counts))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import (
     STRICT_JSON_OPTIONS, format_full_name, format_street_address, is_json_object, md5_decimal,
-    parse_decimal_double, printed,
+    parse_decimal_double, printed, utc_hour,
 )
 from tidewater.schemas import ENVELOPE_SCHEMA, RESULT_SCHEMA
 
@@ -47,6 +47,16 @@ def with_envelope(responses: DataFrame) -> DataFrame:
         .withColumn("reason", reason).drop("_env")
 
 
+def reject_rate_by_hour(classified: DataFrame) -> DataFrame:
+    """Per producer and UTC hour of the request: requests, rejected, the rejected share
+    and one count per reject reason, to alert on outages and rate limiting."""
+    counts = [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
+    return (classified.groupBy("producer", utc_hour("requested_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+                 *counts)
+            .withColumn("rejected_share", F.col("rejected") / F.col("requests")))
+
+
 def keep_ok_responses(responses: DataFrame) -> DataFrame:
     """Responses whose HTTP status is exactly 200, every column unchanged."""
     return responses.filter(F.col("status") == 200)

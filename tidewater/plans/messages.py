@@ -9,8 +9,10 @@ from tidewater.sinks.workspace import stager
 from tidewater.sources import read_table
 
 
-def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_messages")
+def topic(spark: SparkSession, tables_dir: str, parse_heavy: bool = False) -> DataFrame:
+    """The landed topic. Jobs that parse every message without shuffling first pass
+    ``parse_heavy`` so a table of few splits is spread over all cores."""
+    return read_table(spark, tables_dir, "topic_messages", parse_heavy=parse_heavy)
 
 
 def distinct_topic(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -24,7 +26,7 @@ def distinct_topic(spark: SparkSession, tables_dir: str, *columns: str) -> DataF
 
 def parsed_messages(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
     """Message rows (position, timestamp) with the 14 profile columns."""
-    msgs = topic(spark, tables_dir).select(*MESSAGE_POSITION, "timestamp", "value")
+    msgs = topic(spark, tables_dir, parse_heavy=not distinct).select(*MESSAGE_POSITION, "timestamp", "value")
     if distinct:
         msgs = M.distinct_messages(msgs)
     return M.with_profile(msgs).drop("value")
@@ -46,8 +48,13 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.with_quarantine_reason(distinct_topic(spark, tables_dir, "value")).select(*MESSAGE_POSITION, "reason")
 
 
+def message_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean messages and quarantine reasons per UTC day of the message timestamp."""
+    return M.message_quality_by_day(M.with_quarantine_reason(distinct_topic(spark, tables_dir, "timestamp", "value")))
+
+
 def unknown_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.unknown_payload_keys(topic(spark, tables_dir))
+    return M.unknown_payload_keys(topic(spark, tables_dir, parse_heavy=True))
 
 
 def message_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

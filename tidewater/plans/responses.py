@@ -21,6 +21,11 @@ def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.accepted_responses(classified_responses(spark, tables_dir))
 
 
+def reject_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected share and reasons per producer and UTC hour."""
+    return R.reject_rate_by_hour(classified_responses(spark, tables_dir))
+
+
 def keep_ok_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses with status exactly 200, every column unchanged."""
     ok = R.keep_ok_responses(read_table(spark, tables_dir, "api_responses"))
