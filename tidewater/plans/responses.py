@@ -13,8 +13,19 @@ from tidewater.sources import read_table
 
 
 def classified_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per request with its results array and reject reason."""
-    return R.with_envelope(R.distinct_responses(read_table(spark, tables_dir, "api_responses")))
+    """Every landed response row with its results array and reject reason.
+
+    Landed copies of a response are identical, so the jobs below remove them from their
+    own output (or from the few columns an aggregate needs) with ``distinct``; response
+    bodies are parsed where they are stored and never shuffled.
+    """
+    return R.with_envelope(read_table(spark, tables_dir, "api_responses"))
+
+
+def requests_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per request: its run, try, time, status and reject reason."""
+    return classified_responses(spark, tables_dir).select(
+        "request_id", "producer", "run_id", "try_number", "seq", "requested_at", "status", "reason").distinct()
 
 
 def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +34,7 @@ def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected share and reasons per producer and UTC hour."""
-    return R.reject_rate_by_hour(classified_responses(spark, tables_dir))
+    return R.reject_rate_by_hour(requests_by_outcome(spark, tables_dir))
 
 
 def keep_ok_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,27 +45,27 @@ def keep_ok_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that yield no profile, with the first reason that applies."""
-    return R.reject_responses(classified_responses(spark, tables_dir))
+    return R.reject_responses(classified_responses(spark, tables_dir)).distinct()
 
 
 def unwrap_first_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First element of each accepted response's results, as JSON text."""
-    return R.unwrap_first_result(accepted(spark, tables_dir))
+    return R.unwrap_first_result(accepted(spark, tables_dir)).distinct()
 
 
 def explode_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per object element of every results array."""
-    return R.explode_results(classified_responses(spark, tables_dir))
+    return R.explode_results(classified_responses(spark, tables_dir)).distinct()
 
 
 def flatten_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer's flat 14-field record per accepted response."""
-    return R.flatten_profile(accepted(spark, tables_dir))
+    return R.flatten_profile(accepted(spark, tables_dir)).distinct()
 
 
 def flatten_all_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat record for every person of multi-record pages."""
-    return R.flatten_all_results(R.explode_results(classified_responses(spark, tables_dir)))
+    return R.flatten_all_results(R.explode_results(classified_responses(spark, tables_dir))).distinct()
 
 
 def format_full_name(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +81,7 @@ def parse_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def md5_decimal_postcode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.md5_decimal_postcode(accepted(spark, tables_dir))
+    return R.md5_decimal_postcode(accepted(spark, tables_dir)).distinct()
 
 
 def profile_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,20 +99,21 @@ def responses_to_profile_table(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def fetch_outcomes_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.fetch_outcomes_by_run(classified_responses(spark, tables_dir))
+    return history.fetch_outcomes_by_run(requests_by_outcome(spark, tables_dir))
 
 
 def retry_resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.retry_resent_records(classified_responses(spark, tables_dir))
+    return history.retry_resent_records(classified_responses(spark, tables_dir)).distinct()
 
 
 def error_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    classified = classified_responses(spark, tables_dir).select("producer", "requested_at", "request_id", "reason")
+    classified = requests_by_outcome(spark, tables_dir).select("producer", "requested_at", "request_id", "reason")
     return history.error_streaks(stager(spark, "error_streaks")(classified))
 
 
 def fetch_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.fetch_latency_quantiles(R.distinct_responses(read_table(spark, tables_dir, "api_responses")))
+    timed = read_table(spark, tables_dir, "api_responses").select("request_id", "requested_at", "elapsed_ms")
+    return sketches.fetch_latency_quantiles(timed.distinct())
 
 
 def reverse_zip_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
