@@ -104,12 +104,16 @@ def unknown_payload_keys(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_offset_time")))
 
 
-def message_size_stats(distinct: DataFrame) -> DataFrame:
-    """Per topic partition: messages, null values and payload byte statistics."""
-    size = F.octet_length("value")
-    return distinct.groupBy("topic", "partition").agg(
+def message_size_stats(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages, null values and payload byte statistics.
+
+    Each value is measured where it is stored; copies of a message are then removed from
+    (position, size) rows, so payloads are never shuffled."""
+    sized = messages.select(*MESSAGE_POSITION, F.octet_length("value").alias("_bytes")).distinct()
+    size = F.col("_bytes")
+    return sized.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(size.isNull()).alias("null_values"),
         F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.min(size).alias("min_bytes"),
         F.max(size).alias("max_bytes"),

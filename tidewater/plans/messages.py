@@ -24,12 +24,17 @@ def distinct_topic(spark: SparkSession, tables_dir: str, *columns: str) -> DataF
     return M.distinct_messages(msgs)
 
 
-def parsed_messages(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    """Message rows (position, timestamp) with the 14 profile columns."""
-    msgs = topic(spark, tables_dir, parse_heavy=not distinct).select(*MESSAGE_POSITION, "timestamp", "value")
-    if distinct:
-        msgs = M.distinct_messages(msgs)
-    return M.with_profile(msgs).drop("value")
+def parsed_messages(spark: SparkSession, tables_dir: str, fields=None, distinct: bool = True) -> DataFrame:
+    """Message rows (position, timestamp) with the 14 profile columns, or only ``fields``.
+
+    Values are parsed where they are stored; copies of a message are removed afterwards
+    from the few parsed columns a job needs, so raw payloads are never shuffled.
+    """
+    msgs = topic(spark, tables_dir, parse_heavy=True).select(*MESSAGE_POSITION, "timestamp", "value")
+    parsed = M.with_profile(msgs).drop("value")
+    if fields is not None:
+        parsed = parsed.select(*MESSAGE_POSITION, "timestamp", *fields)
+    return M.distinct_messages(parsed) if distinct else parsed
 
 
 def decode_message_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,16 +46,18 @@ def parse_profile_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_registered_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.parse_registered_date(distinct_topic(spark, tables_dir, "value"))
+    return M.parse_registered_date(topic(spark, tables_dir, parse_heavy=True)).distinct()
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.with_quarantine_reason(distinct_topic(spark, tables_dir, "value")).select(*MESSAGE_POSITION, "reason")
+    checked = M.with_quarantine_reason(topic(spark, tables_dir, parse_heavy=True))
+    return checked.select(*MESSAGE_POSITION, "reason").distinct()
 
 
 def message_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean messages and quarantine reasons per UTC day of the message timestamp."""
-    return M.message_quality_by_day(M.with_quarantine_reason(distinct_topic(spark, tables_dir, "timestamp", "value")))
+    checked = M.with_quarantine_reason(topic(spark, tables_dir, parse_heavy=True))
+    return M.message_quality_by_day(checked.select(*MESSAGE_POSITION, "timestamp", "reason").distinct())
 
 
 def unknown_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +65,7 @@ def unknown_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.message_size_stats(distinct_topic(spark, tables_dir, "value"))
+    return M.message_size_stats(topic(spark, tables_dir))
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,11 +87,11 @@ def sample_messages_per_partition(spark: SparkSession, tables_dir: str,
 
 
 def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_users_per_day(parsed_messages(spark, tables_dir))
+    return sketches.approx_distinct_users_per_day(parsed_messages(spark, tables_dir, ["username"]))
 
 
 def heavy_hitter_usernames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.heavy_hitters(parsed_messages(spark, tables_dir), "username")
+    return sketches.heavy_hitters(parsed_messages(spark, tables_dir, ["username"]), "username")
 
 
 def latest_profile_per_username(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +99,8 @@ def latest_profile_per_username(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.profile_versions(parsed_messages(spark, tables_dir), stager(spark, "profile_versions"))
+    tracked = parsed_messages(spark, tables_dir, ["username", *history.TRACKED_FIELDS])
+    return history.profile_versions(tracked, stager(spark, "profile_versions"))
 
 
 def store_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
