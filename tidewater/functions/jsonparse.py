@@ -20,11 +20,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json_text(text, schema, options=None) -> Column:
-    """``from_json`` under the library's options (PERMISSIVE: bad input gives NULLs)."""
-    return F.from_json(_col(text), schema, options or MESSAGE_JSON_OPTIONS)
-
-
 def is_json_object(text) -> Column:
     """True when the text is a JSON object, false otherwise (including NULL text)."""
     probe = F.from_json(_col(text), "_probe string, _corrupt_record string", STRICT_JSON_OPTIONS)

@@ -1,7 +1,6 @@
 """Consumer-side jobs over the landed profile topic (``topic_messages``)."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators import history, messages as M, sketches
 from tidewater.schemas import MESSAGE_POSITION

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions import utc_date
-from tidewater.operators.messages import parse_profile_value
+from tidewater.operators.messages import land_columns, parse_profile_value
 from tidewater.schemas import MESSAGE_POSITION, PROFILE_SCHEMA, PROFILE_SCHEMA_COMPAT
 from tidewater.sinks.workspace import hadoop_path
 
@@ -49,12 +49,12 @@ def check_resumable(spark: SparkSession, output_path: str, checkpoint: str) -> N
 
 def landed_rows(messages: DataFrame, keep_values: bool = True, by_day: bool = False) -> DataFrame:
     """The 14 landed columns of each message; with ``by_day`` first its UTC ``ingest_date``."""
+    if not by_day:
+        return land_columns(messages, keep_values)
     parsed = parse_profile_value(F.col("value"), keep_values).alias("_p")
     schema = PROFILE_SCHEMA if keep_values else PROFILE_SCHEMA_COMPAT
     cols = [F.col("_p")[f.name].alias(f.name) for f in schema.fields]
-    if by_day:
-        return messages.select(utc_date("timestamp").alias("ingest_date"), parsed).select("ingest_date", *cols)
-    return messages.select(parsed).select(*cols)
+    return messages.select(utc_date("timestamp").alias("ingest_date"), parsed).select("ingest_date", *cols)
 
 
 def start_landing(messages: DataFrame, output_path: str, checkpoint: str, keep_values: bool = True,
