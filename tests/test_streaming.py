@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -11,6 +12,7 @@ from tidewater.schemas import MESSAGE_SCHEMA
 from tidewater.sources.kafka import topic_file_stream
 from tidewater.streaming import activity
 from tidewater.streaming.landing import LandingConflict, run_to_end, start_landing
+from tidewater.streaming.pacing import paced_requests
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, 23, 50, tzinfo=UTC)
@@ -90,3 +92,18 @@ def test_first_seen_and_hourly_activity_stream(spark, scratch):
     run_to_end(activity.start_hourly_activity(parsed, act_out, os.path.join(scratch, "c2"), NOW))
     total = spark.read.parquet(act_out).groupBy().sum("messages").first()[0]
     assert total == 60
+
+
+def test_paced_requests_keep_budget_and_pause(spark):
+    stream = paced_requests(spark, "https://api.example/?results=1", budget=3, start_ms=0, pause_seconds=10)
+    query = stream.writeStream.format("memory").queryName("paced_test") \
+        .trigger(processingTime="100 milliseconds").start()
+    deadline = time.time() + 20
+    while time.time() < deadline and spark.sql("SELECT count(*) FROM paced_test").first()[0] < 3:
+        time.sleep(0.2)
+    time.sleep(1.0)
+    query.stop()
+    rows = sorted(spark.sql("SELECT seq, requested_at FROM paced_test").collect())
+    assert [r.seq for r in rows] == [0, 1, 2]
+    gaps = [(b.requested_at - a.requested_at).total_seconds() for a, b in zip(rows, rows[1:])]
+    assert gaps == [10.0, 10.0]

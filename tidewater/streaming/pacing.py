@@ -8,6 +8,8 @@ uses ``Trigger.AvailableNow`` for a backfill). ``schedule_audit`` checks landed
 against the same rules.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,14 @@ PAUSE_SECONDS = 10
 INTERVAL_SECONDS = 300
 
 
-def paced_requests(spark: SparkSession, url: str, budget: int = BUDGET, run_id: str = "manual") -> DataFrame:
-    """Streaming rows (request_id, run_id, seq, requested_at, url), one per trigger."""
+def paced_requests(spark: SparkSession, url: str, budget: int = BUDGET, run_id: str = "manual",
+                   start_ms: int | None = None, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """Streaming rows (request_id, run_id, seq, requested_at, url), one per micro-batch;
+    ``requested_at`` is the planned time, ``start_ms`` plus ``pause_seconds`` per batch."""
     rate = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-            .option("numPartitions", 1).load())
+            .option("numPartitions", 1)
+            .option("startTimestamp", int(time.time() * 1000) if start_ms is None else start_ms)
+            .option("advanceMillisPerBatch", pause_seconds * 1000).load())
     return (rate.filter(F.col("value") < budget)
             .select(F.col("value").alias("request_id"), F.lit(run_id).alias("run_id"),
                     F.col("value").cast("int").alias("seq"), F.col("timestamp").alias("requested_at"),
