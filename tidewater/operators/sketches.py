@@ -1,11 +1,17 @@
 """Bounded-memory summaries: distinct counts, heavy hitters and quantiles."""
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import utc_date, utc_hour
 
+# Functions of this module run on executors (mapInPandas). They are pickled by value,
+# so executors need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def approx_distinct_users_per_day(parsed: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Exact messages and an HLL estimate of distinct usernames per UTC day.

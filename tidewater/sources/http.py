@@ -10,12 +10,18 @@ using them twice (see ``plans.fetch``).
 """
 
 import http.client
+import sys
 import time
 import urllib.parse
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Functions of this module run on executors (mapInPandas). They are pickled by value,
+# so executors need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESPONSE_COLUMNS = "request_id long, url string, status int, body string, error string, elapsed_ms int"
 
 
