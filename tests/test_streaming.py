@@ -90,8 +90,8 @@ def test_first_seen_and_hourly_activity_stream(spark, scratch):
     assert seen == {"u1": 1, "u2": 2, "u3": 3, "u0": 4}
     act_out = os.path.join(scratch, "act")
     run_to_end(activity.start_hourly_activity(parsed, act_out, os.path.join(scratch, "c2"), NOW))
-    total = spark.read.parquet(act_out).groupBy().sum("messages").first()[0]
-    assert total == 60
+    hourly = activity.hourly_activity(spark.read.parquet(act_out))
+    assert hourly.groupBy().sum("messages").first()[0] == 60
 
 
 def test_paced_requests_keep_budget_and_pause(spark):

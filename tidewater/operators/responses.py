@@ -27,7 +27,8 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 def with_envelope(responses: DataFrame) -> DataFrame:
     """Adds ``results`` (each element as JSON text, NULL when the body has no array there)
     and ``reason`` (NULL for accepted responses, else the first failing check)."""
-    env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, STRICT_JSON_OPTIONS)
+    # Only bodies of status-200 responses are parsed; other statuses are rejected first.
+    env = F.when(F.col("status") == 200, F.from_json(F.col("body"), ENVELOPE_SCHEMA, STRICT_JSON_OPTIONS))
     # The body is parsed once: a one-element generator keeps later filters on the
     # parsed value from being pushed below it (which would parse the body again).
     parsed = responses.select("*", F.explode(F.array(env)).alias("_env"))

@@ -1,70 +1,83 @@
-"""Streaming jobs that keep their state in tables on the shared file system.
+"""Streaming jobs over parsed messages: first sightings of usernames and hourly activity.
 
-Each micro-batch is reduced with ordinary (map-side combined) aggregates and written
-to its own ``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure
-replaces its own output and the result is exactly-once. The state grows with distinct
-keys, not with messages, and lives in files rather than in executor memory.
+Both write through Spark's Parquet file sink, whose commit log makes each micro-batch
+land exactly once across failures and restarts.
 """
 
-import os
+import sys
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidewater.functions import utc_hour
-from tidewater.schemas import MESSAGE_POSITION
+from tidewater.functions import utc_date, utc_hour
 
+# The pandas functions below run on executors; they are pickled by value, so executors
+# need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch_id={batch_id}")
+ORDER = ["timestamp", "topic", "partition", "offset"]
+FIRST_SEEN_COLUMNS = "username string, topic string, partition int, offset long, timestamp timestamp, " \
+                     "email string, nation string"
 
 
-def _earlier_batches(spark, root: str, batch_id: int) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(root)
-    except Exception:
-        return None
-    return done.filter(F.col("batch_id") < batch_id)
+def _earliest_per_username(batches):
+    """mapInPandas combiner: the earliest row of each username in one partition, so a
+    username that sends a third of the messages reaches the state store as one row
+    per partition."""
+    best = None
+    for pdf in batches:
+        rows = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
+        best = rows.sort_values(ORDER, kind="stable").drop_duplicates("username", keep="first")
+    if best is not None and len(best):
+        yield best
 
 
-def first_seen_batch(parsed: DataFrame) -> DataFrame:
-    """Earliest message per username within one micro-batch."""
-    first = F.min(F.struct("timestamp", *MESSAGE_POSITION, "email", "nation")).alias("_f")
-    return (parsed.filter(F.col("username").isNotNull()).groupBy("username").agg(first)
-            .select("username", "_f.topic", "_f.partition", "_f.offset", "_f.timestamp",
-                    "_f.email", "_f.nation"))
+def _emit_once(key, batches, state):
+    """applyInPandasWithState: emits a username's earliest row the first time it is seen;
+    the state is one flag per username."""
+    rows = [pdf for pdf in batches]
+    if state.exists:
+        return
+    first = pd.concat(rows, ignore_index=True).sort_values(ORDER, kind="stable").head(1)
+    state.update((True,))
+    yield first
+
+
+def first_seen_stream(parsed_stream: DataFrame) -> DataFrame:
+    """One row per username, from its earliest message in the first micro-batch that
+    carries it. A message arriving in a later batch with an earlier timestamp cannot
+    retract a row already appended."""
+    rows = (parsed_stream.filter(F.col("username").isNotNull())
+            .select("username", "topic", "partition", "offset", "timestamp", "email", "nation"))
+    combined = rows.mapInPandas(_earliest_per_username, FIRST_SEEN_COLUMNS)
+    return combined.groupBy("username").applyInPandasWithState(
+        _emit_once, FIRST_SEEN_COLUMNS, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def start_first_seen(parsed_stream: DataFrame, output_path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Appends one row per username, from its earliest message in the first micro-batch
-    that carries it. Usernames already written by earlier batches are skipped."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_seen_batch(batch)
-        seen = _earlier_batches(batch.sparkSession, output_path, batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen.select("username"), "username", "left_anti")
-        fresh.write.mode("overwrite").parquet(_batch_folder(output_path, batch_id))
-
-    return (parsed_stream.writeStream.foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
+    """Appends first sightings to a Parquet folder (one row per username ever)."""
+    return (first_seen_stream(parsed_stream).writeStream.format("parquet").outputMode("append")
+            .option("path", output_path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
-def hourly_activity_batch(parsed: DataFrame) -> DataFrame:
-    """Messages per topic, UTC hour and username (NULL username kept) in one batch."""
-    return (parsed.groupBy("topic", utc_hour("timestamp").alias("hour"), "username")
-            .agg(F.count(F.lit(1)).alias("messages")))
-
-
 def start_hourly_activity(parsed_stream: DataFrame, output_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Appends per-batch hourly activity. Late messages are counted in their own hour
-    however late they arrive; nothing is dropped for lateness."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        hourly_activity_batch(batch).write.mode("overwrite").parquet(_batch_folder(output_path, batch_id))
-
-    return (parsed_stream.writeStream.foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
+    """Lands (topic, hour, username) for every message, in folders by UTC date. Late
+    messages land in their own hour however late they arrive; nothing is dropped for
+    lateness, and hourly figures are aggregated when read (``hourly_activity``)."""
+    rows = parsed_stream.select(utc_date("timestamp").alias("day"), "topic",
+                                utc_hour("timestamp").alias("hour"), "username")
+    return (rows.writeStream.format("parquet").outputMode("append").partitionBy("day")
+            .option("path", output_path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
+def hourly_activity(landed: DataFrame) -> DataFrame:
+    """Messages per topic, UTC hour and username (NULL username kept) from landed rows."""
+    return landed.groupBy("topic", "hour", "username").agg(F.count(F.lit(1)).alias("messages"))
