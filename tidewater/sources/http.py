@@ -89,9 +89,10 @@ def fetch_responses(requests: DataFrame, make_fetch=None, timeout: float = 10.0,
     """One response row per request row (``request_id``, ``url``).
 
     ``make_fetch(timeout)`` returns a callable ``url -> (status, body)``; the default
-    makes a ``Fetcher``. ``partitions`` caps concurrent requests against the API.
+    makes a ``Fetcher``. ``partitions`` is the number of concurrent connections against
+    the API (default: the session's cores); set it to what the API's rate limit allows.
+    Requests are spread round robin so no task waits on a long run of slow requests.
     """
-    src = requests.select("request_id", "url")
-    if partitions:
-        src = src.repartition(partitions)
+    concurrency = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    src = requests.select("request_id", "url").repartition(concurrency)
     return src.mapInPandas(fetch_batches(make_fetch, timeout), RESPONSE_COLUMNS)
