@@ -5,6 +5,9 @@ import base64
 import datetime as dt
 import math
 
+import pytest
+from pyspark.sql import functions as F
+
 from tidewater.operators import messages as M
 from tidewater.schemas import MESSAGE_SCHEMA
 
@@ -111,3 +114,11 @@ def test_message_quality_by_day(spark):
     assert sum(r.messages for r in days) == len(PAYLOADS)
     assert sum(r.clean for r in days) + sum(r.empty + r.not_utf8 + r.not_json + r.not_object + r.bad_field
                                            for r in days) == len(PAYLOADS)
+
+
+def test_fail_fast_parse_raises_on_malformed_values(spark):
+    good = topic(spark, [b'{"city":"x"}'], copies=False)
+    assert good.select(M.parse_profile_value(F.col("value"), fail_fast=True).alias("p")).first().p.city == "x"
+    bad = topic(spark, [b'{"city":'], copies=False)
+    with pytest.raises(Exception):
+        bad.select(M.parse_profile_value(F.col("value"), fail_fast=True).alias("p")).collect()

@@ -29,14 +29,16 @@ def decode_message_value(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_POSITION, utf8_text("value").alias("value_text"))
 
 
-def parse_profile_value(value: Column, keep_values: bool = True) -> Column:
+def parse_profile_value(value: Column, keep_values: bool = True, fail_fast: bool = False) -> Column:
     """The 14 typed profile fields of one message value as a struct.
 
     ``keep_values`` lands zip and picture as text; otherwise the consumer's declared
     BIGINT and BINARY types are used, under which hashes and URLs become NULL.
+    Malformed values give NULL fields; with ``fail_fast`` they fail the job instead.
     """
     schema = PROFILE_SCHEMA if keep_values else PROFILE_SCHEMA_COMPAT
-    return F.from_json(utf8_text(value), schema, MESSAGE_JSON_OPTIONS)
+    options = dict(MESSAGE_JSON_OPTIONS, mode="FAILFAST") if fail_fast else MESSAGE_JSON_OPTIONS
+    return F.from_json(utf8_text(value), schema, options)
 
 
 def with_profile(messages: DataFrame, keep_values: bool = True) -> DataFrame:
