@@ -1,4 +1,4 @@
-"""S3-compatible object stores (MinIO and others) for the Parquet landing."""
+"""S3-compatible object stores for the Parquet landing."""
 
 from pyspark.sql import SparkSession
 
