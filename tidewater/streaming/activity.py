@@ -11,7 +11,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater.functions import utc_date, utc_hour
 
@@ -36,26 +35,22 @@ def _earliest_per_username(batches):
         yield best
 
 
-def _emit_once(key, batches, state):
-    """applyInPandasWithState: emits a username's earliest row the first time it is seen;
-    the state is one flag per username."""
-    rows = [pdf for pdf in batches]
-    if state.exists:
-        return
-    first = pd.concat(rows, ignore_index=True).sort_values(ORDER, kind="stable").head(1)
-    state.update((True,))
-    yield first
-
-
 def first_seen_stream(parsed_stream: DataFrame) -> DataFrame:
     """One row per username, from its earliest message in the first micro-batch that
     carries it. A message arriving in a later batch with an earlier timestamp cannot
-    retract a row already appended."""
+    retract a row already appended.
+
+    Per micro-batch: each input partition keeps its earliest row per username (so a
+    username holding a third of the messages is cut to one row per partition), rows
+    are then partitioned by username and combined again to exactly one row per
+    username, and a keyed de-duplication emits usernames not seen in earlier batches.
+    The only state is one entry per username, kept by Spark's state store.
+    """
     rows = (parsed_stream.filter(F.col("username").isNotNull())
             .select("username", "topic", "partition", "offset", "timestamp", "email", "nation"))
-    combined = rows.mapInPandas(_earliest_per_username, FIRST_SEEN_COLUMNS)
-    return combined.groupBy("username").applyInPandasWithState(
-        _emit_once, FIRST_SEEN_COLUMNS, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
+    per_partition = rows.mapInPandas(_earliest_per_username, FIRST_SEEN_COLUMNS)
+    per_batch = per_partition.repartition("username").mapInPandas(_earliest_per_username, FIRST_SEEN_COLUMNS)
+    return per_batch.dropDuplicates(["username"])
 
 
 def start_first_seen(parsed_stream: DataFrame, output_path: str, checkpoint: str,
