@@ -60,3 +60,42 @@ def with_previous(df: DataFrame, keys, bucket: str, order, carry, out: str) -> D
     return (rows.join(carried, [*keys, bucket], "left")
             .withColumn(out, F.coalesce("_in_bucket", "_before"))
             .drop("_in_bucket", "_before"))
+
+
+def with_run_numbers(df: DataFrame, keys, bucket: str, order, fields, out: str) -> DataFrame:
+    """Adds ``out``: the number (from 1) of the run each row belongs to, where a run is a
+    maximal sequence of consecutive rows of a key with equal ``fields`` (NULL equal to
+    NULL), in ``order``.
+
+    One bucketed pass: inside a bucket a window compares each row with the one before it
+    and counts run starts; across buckets a small per-bucket table carries the last row
+    and the number of runs started so far.
+    """
+    cols = list(fields)
+    cols_struct = F.struct(*[F.col(c) for c in cols])
+    inner = Window.partitionBy(*keys, bucket).orderBy(*order)
+    prev = F.lag(cols_struct).over(inner)
+    same_as_prev = F.lit(True)
+    for c in cols:
+        same_as_prev = same_as_prev & prev[c].eqNullSafe(F.col(c))
+    rows = (df.withColumn("_has_prev", prev.isNotNull())
+            .withColumn("_inner_start", F.when(F.col("_has_prev") & ~same_as_prev, 1).otherwise(0)))
+    edge = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols])
+    per_bucket = rows.groupBy(*keys, bucket).agg(
+        F.min(edge).alias("_first"), F.max(edge).alias("_last"), F.sum("_inner_start").alias("_inner_starts"))
+    before = Window.partitionBy(*keys).orderBy(bucket)
+    prev_last = F.lag("_last").over(before)
+    first_same = F.lit(True)
+    for c in cols:
+        first_same = first_same & prev_last[c].eqNullSafe(F.col("_first")[c])
+    first_starts = F.when(prev_last.isNull() | ~first_same, 1).otherwise(0)
+    carried = (per_bucket.withColumn("_first_start", first_starts)
+               .withColumn("_bucket_starts", F.col("_inner_starts") + F.col("_first_start"))
+               .withColumn("_before", F.coalesce(
+                   F.sum("_bucket_starts").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .select(*keys, bucket, "_first_start", "_before"))
+    start = F.when(~F.col("_has_prev"), F.col("_first_start")).otherwise(F.col("_inner_start"))
+    joined = rows.join(carried, [*keys, bucket], "left").withColumn("_start", start)
+    running = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (joined.withColumn(out, F.col("_before") + F.sum("_start").over(running))
+            .drop("_has_prev", "_inner_start", "_first_start", "_before", "_start"))
