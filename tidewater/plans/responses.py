@@ -168,3 +168,14 @@ SELECT producer, arg_min(request_id, (requested_at, request_id)) AS first_reques
        min(requested_at) AS streak_start, max(requested_at) AS streak_end, count(*) AS failures
 FROM o WHERE reason IS NOT NULL GROUP BY producer, streak
 """
+
+REJECT_RATE_BY_HOUR_SQL = _CLASSIFIED_SQL + """
+SELECT producer, date_trunc('hour', make_timestamp(epoch_us(requested_at))) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE reason = 'connection_error') AS connection_error,
+       count(*) FILTER (WHERE reason = 'http_status') AS http_status,
+       count(*) FILTER (WHERE reason = 'invalid_body') AS invalid_body,
+       count(*) FILTER (WHERE reason = 'no_results') AS no_results,
+       count(*) FILTER (WHERE reason IS NOT NULL) / count(*) AS rejected_share
+FROM c GROUP BY 1, 2
+"""
