@@ -4,6 +4,7 @@ import hashlib
 import json
 
 from tidewater.operators import responses as R
+from tidewater.plans.responses import postcode_hash_collisions
 from tidewater.operators.publish import profile_message_value
 from tidewater.schemas import RESPONSE_SCHEMA
 
@@ -100,3 +101,8 @@ def test_reject_rate_by_hour(spark):
     assert (row.requests, row.rejected, row.http_status, row.connection_error, row.invalid_body,
             row.no_results) == (12, 10, 2, 1, 3, 4)
     assert row.rejected_share == 10 / 12
+
+
+def test_postcode_hash_collisions_plan_is_empty_on_distinct_texts(spark, sf001):
+    collisions = postcode_hash_collisions(spark, sf001)
+    assert collisions.columns == ["zip", "postcode_texts"] and collisions.count() == 0

@@ -6,7 +6,7 @@ import os
 
 from tests.compare import assert_same_rows
 from tidewater.schemas import PROFILE_SCHEMA
-from tidewater.sinks.objectstore import object_store_settings, session_settings
+from tidewater.sinks.objectstore import configure_object_store, object_store_settings, session_settings
 from tidewater.sinks.tables import compact, export_csv, read_current, replace_table
 from tidewater.sinks.topic import as_topic_rows, kafka_writer_options
 from tidewater.sources.http import fetch_responses
@@ -96,3 +96,11 @@ def test_fetch_responses_with_injected_api(spark):
     assert len(got) == 10
     assert got[3].status is None and "connection reset" in got[3].error
     assert got[4].status == 200 and got[4].error is None and got[4].elapsed_ms >= 0
+
+
+def test_configure_object_store_sets_bucket_scoped_settings(spark):
+    # Made-up endpoint and keys.
+    configure_object_store(spark, "http://store.example:9000", "made-up-key", "made-up-secret", bucket="checks")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    assert conf.get("fs.s3a.bucket.checks.endpoint") == "http://store.example:9000"
+    assert conf.get("fs.s3a.bucket.checks.path.style.access") == "true"

@@ -116,6 +116,17 @@ def fetch_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.fetch_latency_quantiles(timed.distinct())
 
 
+def postcode_hash_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zip values that two or more distinct postcode texts of the API responses hash to,
+    with how many texts share each; an empty result confirms the pseudonym never merges
+    two postcodes seen so far."""
+    elements = R.explode_results(classified_responses(spark, tables_dir))
+    texts = elements.select(R.postcode_text(R.parse_result(F.col("element"))).alias("postcode_text")).distinct()
+    return (texts.groupBy(md5_decimal("postcode_text").alias("zip"))
+            .agg(F.count(F.lit(1)).alias("postcode_texts"))
+            .filter(F.col("postcode_texts") >= 2))
+
+
 def reverse_zip_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed zip values matched to the postcodes seen in API responses, by hashing every
     distinct candidate postcode and joining on the hash."""
