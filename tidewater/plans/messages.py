@@ -37,18 +37,22 @@ def parsed_messages(spark: SparkSession, tables_dir: str, fields=None, distinct:
 
 
 def decode_message_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message bytes as text."""
     return M.decode_message_value(distinct_topic(spark, tables_dir, "value"))
 
 
 def parse_profile_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 14 typed columns per message."""
     return M.parse_profile_json(distinct_topic(spark, tables_dir, "value"))
 
 
 def parse_registered_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`registered_date` as a timestamp per message."""
     return M.parse_registered_date(topic(spark, tables_dir, parse_heavy=True)).distinct()
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each message does not land cleanly, or NULL."""
     checked = M.with_quarantine_reason(topic(spark, tables_dir, parse_heavy=True))
     return checked.select(*MESSAGE_POSITION, "reason").distinct()
 
@@ -60,49 +64,60 @@ def message_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unknown_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level keys the schema ignores, with message counts."""
     return M.unknown_payload_keys(topic(spark, tables_dir, parse_heavy=True))
 
 
 def message_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition: messages, null values and payload bytes."""
     return M.message_size_stats(topic(spark, tables_dir))
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads delivered more than once."""
     return M.duplicate_payloads(distinct_topic(spark, tables_dir, "timestamp", "value"))
 
 
 def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition: messages, offset span, gaps and time range."""
     return M.delivery_report(distinct_topic(spark, tables_dir, "timestamp"))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages older than one logged before them in their partition."""
     stage = stager(spark, "late_messages")
     return M.late_messages(stage(distinct_topic(spark, tables_dir, "timestamp")))
 
 
 def sample_messages_per_partition(spark: SparkSession, tables_dir: str,
                                   fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible 1% sample chosen by position."""
     return M.sample_messages(topic(spark, tables_dir), fraction, seed)
 
 
 def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: exact messages and an HLL estimate of users."""
     return sketches.approx_distinct_users_per_day(parsed_messages(spark, tables_dir, ["username"]))
 
 
 def heavy_hitter_usernames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usernames with a large share of messages, from bounded summaries."""
     return sketches.heavy_hitters(parsed_messages(spark, tables_dir, ["username"]), "username")
 
 
 def latest_profile_per_username(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest profile per username."""
     return history.latest_profile_per_username(parsed_messages(spark, tables_dir, distinct=False))
 
 
 def profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each username's contact and address history as dated versions."""
     tracked = parsed_messages(spark, tables_dir, ["username", *history.TRACKED_FIELDS])
     return history.profile_versions(tracked, stager(spark, "profile_versions"))
 
 
 def store_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each topic username as new, changed or unchanged against the store."""
     return history.store_change_summary(read_table(spark, tables_dir, "profile_store"),
                                         latest_profile_per_username(spark, tables_dir))
 

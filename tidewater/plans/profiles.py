@@ -16,62 +16,77 @@ def countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row with ISO code, continent and calling code."""
     return P.enrich_with_country(store(spark, tables_dir), countries(spark, tables_dir))
 
 
 def unknown_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nation spellings the lookup cannot resolve."""
     return P.unknown_countries(store(spark, tables_dir), countries(spark, tables_dir))
 
 
 def profile_field_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per check: rows, nulls and failures of format and range rules."""
     return P.profile_field_checks(store(spark, tables_dir))
 
 
 def pseudonymize_contact_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with email and phone replaced by their MD5 values."""
     return P.pseudonymize_contact_fields(store(spark, tables_dir))
 
 
 def postcode_hash_group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and users per hashed postcode."""
     return P.postcode_hash_group_sizes(store(spark, tables_dir))
 
 
 def column_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls per column."""
     return P.column_null_rates(store(spark, tables_dir))
 
 
 def username_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usernames landed with several email addresses."""
     return P.username_conflicts(store(spark, tables_dir))
 
 
 def nation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: rows, users, mean age."""
     return P.nation_summary(store(spark, tables_dir))
 
 
 def nation_gender_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts by country and gender with subtotals and a total."""
     return P.nation_gender_rollup(store(spark, tables_dir))
 
 
 def registration_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and users per registration month."""
     return P.registration_cohorts(store(spark, tables_dir))
 
 
 def email_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and addresses per email domain."""
     return P.email_domain_counts(store(spark, tables_dir))
 
 
 def geo_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and users per one-degree cell."""
     return P.geo_grid_density(store(spark, tables_dir))
 
 
 def top_cities_per_nation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three largest cities per country, ties kept."""
     return P.top_cities_per_nation(store(spark, tables_dir))
 
 
 def age_quantiles_by_nation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate age quartiles per country."""
     return P.age_quantiles_by_nation(store(spark, tables_dir))
 
 
 def encode_profile_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row as a JSON message with all 14 keys."""
     return encode(store(spark, tables_dir))
 
 

@@ -69,14 +69,17 @@ def flatten_all_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def format_full_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The formatted name and address per accepted response."""
     return flatten_profile(spark, tables_dir).select("request_id", "full_name")
 
 
 def format_street_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The formatted name and address per accepted response."""
     return flatten_profile(spark, tables_dir).select("request_id", "address")
 
 
 def parse_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latitude and longitude as doubles, NULL for bad text."""
     return flatten_profile(spark, tables_dir).select("request_id", "latitude", "longitude")
 
 
@@ -95,23 +98,28 @@ def responses_to_profile_table(spark: SparkSession, tables_dir: str) -> DataFram
     consumer lands it with zip and picture kept as text."""
     messages = profile_messages(spark, tables_dir)
     parsed = parse_profile_value(F.col("value").cast("binary"), keep_values=True).alias("_p")
-    return messages.select("request_id", parsed).select("request_id", *[F.col("_p")[c].alias(c) for c in PROFILE_FIELDS])
+    return messages.select("request_id", parsed) \
+        .select("request_id", *[F.col("_p")[c].alias(c) for c in PROFILE_FIELDS])
 
 
 def fetch_outcomes_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and try: requests, accepted, rejected, connection errors, retried."""
     return history.fetch_outcomes_by_run(requests_by_outcome(spark, tables_dir))
 
 
 def retry_resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted records of tries that were retried, which a retry sends again."""
     return history.retry_resent_records(classified_responses(spark, tables_dir)).distinct()
 
 
 def error_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each producer's runs of consecutive failed requests."""
     classified = requests_by_outcome(spark, tables_dir).select("producer", "requested_at", "request_id", "reason")
     return history.error_streaks(stager(spark, "error_streaks")(classified))
 
 
 def fetch_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour: request count and approximate p50, p95, p99 latency."""
     timed = read_table(spark, tables_dir, "api_responses").select("request_id", "requested_at", "elapsed_ms")
     return sketches.fetch_latency_quantiles(timed.distinct())
 
