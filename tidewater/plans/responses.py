@@ -69,12 +69,12 @@ def flatten_all_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def format_full_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The formatted name and address per accepted response."""
+    """The display name (title, dot, first and last name) per accepted response."""
     return flatten_profile(spark, tables_dir).select("request_id", "full_name")
 
 
 def format_street_address(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The formatted name and address per accepted response."""
+    """The street address (number, comma, street name) per accepted response."""
     return flatten_profile(spark, tables_dir).select("request_id", "address")
 
 
