@@ -9,6 +9,7 @@ one-line notices. Candidates are verified by the exact share of the template's s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sinks.workspace import stager
 from ..sources.tables import read_table, spread
 
 SHINGLE_WORDS = 5
@@ -67,7 +68,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, containment: float = 0.
     lengths = (shingle_rows(templates, "template_id").groupBy("template_id")
                .agg(F.countDistinct("shingle").alias("n"), (F.max("pos") + 1).alias("span")))
     texts = spread(docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text"))
-    hits = shingle_rows(texts, "id").join(F.broadcast(known.select("shingle").distinct()), "shingle", "left_semi")
+    hits = stager(docs.sparkSession, "licenses")(
+        shingle_rows(texts, "id").join(F.broadcast(known.select("shingle").distinct()), "shingle", "left_semi"))
     # Windows come in the templates' sizes, rounded up to powers of two.
     size = "cast(pow(2, ceil(log2(span)) + 1) AS int)"
     sizes = lengths.agg(F.expr(f"collect_set({size})")).scalar()
