@@ -14,7 +14,7 @@ from ..sources.tables import read_table, spread
 
 TERM_IDS = 1 << 20  # terms are counted under hashed ids, so the lexicon has a fixed size
 SUBSETS = 32  # per density
-DENSITIES = ((20, 5), (25, 7), (32, 9), (41, 11))  # hash bits that choose a term's subset: of 2**5 and so on
+DENSITIES = ((20, 6), (26, 8), (34, 10), (44, 12))  # hash bits that choose a term's subset: of 2**6 and so on
 IDS_PER_RUN = 2048
 
 TERMS = r"array_distinct(transform(split(lower({text}), '[^\\p{{L}}\\p{{N}}]+'), t -> xxhash64(t)))"
@@ -23,9 +23,8 @@ TERMS = r"array_distinct(transform(split(lower({text}), '[^\\p{{L}}\\p{{N}}]+'),
 def frequency_band(docs: DataFrame, text_column: str, least: float, most: float) -> DataFrame:
     """One row with the lexicon as a bitmap over term ids: those in more than ``least`` and at
     most ``most`` of all documents."""
-    terms = docs.select(F.explode(F.expr(f"""
-        array_distinct(transform({TERMS.format(text=f'`{text_column}`')}, h -> cast(h & {TERM_IDS - 1} AS int)))
-        """)).alias("term"))
+    terms = docs.selectExpr(f"explode({TERMS.format(text=f'`{text_column}`')}) AS hash").selectExpr(
+        f"cast(hash & {TERM_IDS - 1} AS int) AS term")
     share = f"n / (SELECT greatest(count(*), 1) FROM {{docs}})"
     return docs.sparkSession.sql(f"""
         WITH band AS (SELECT term FROM (SELECT term, count(*) AS n FROM {{terms}} GROUP BY term)
@@ -42,11 +41,13 @@ def subset_hashes(text: str) -> str:
     A text without a term of the band uses all its terms. Needs a column ``lexicon``."""
     kept = (f"transform(array({TERMS.format(text=text)}), terms -> transform(array(filter(terms, h -> "
             f"shiftrightunsigned(lexicon[cast((h & {TERM_IDS - 1}) div 64 AS int)], cast(h & 63 AS int)) & 1 = 1)), "
-            "band -> array_sort(if(size(band) > 0, band, terms)))[0])[0]")
+            "band -> sort_array(if(size(band) > 0, band, terms)))[0])[0]")
+    # The terms of any subset of a density are picked first, then dealt to the subsets.
     hashes = ", ".join(
-        f"transform(sequence(0, {SUBSETS - 1}), i -> transform(array(filter(terms, h -> "
-        f"shiftrightunsigned(h, {first}) & {(1 << bits) - 1} = i)), "
-        "s -> if(size(s) = 0, 0, hash(s)))[0])" for first, bits in DENSITIES)
+        f"transform(array(filter(terms, h -> shiftrightunsigned(h, {first}) & {(1 << bits) - 1} < {SUBSETS})), "
+        f"some -> transform(sequence(0, {SUBSETS - 1}), i -> transform(array(filter(some, h -> "
+        f"shiftrightunsigned(h, {first}) & {(1 << bits) - 1} = i)), s -> if(size(s) = 0, 0, hash(s)))[0]))[0]"
+        for first, bits in DENSITIES)
     return f"transform(array({kept}), terms -> concat({hashes}))[0]"
 
 
@@ -64,22 +65,19 @@ def likeness(a: str, b: str) -> str:
     return f"if({a} = {b}, 1D, coalesce({', '.join(shares)}, 0D))"
 
 
-def with_next_document(docs: DataFrame, id_column: str, columns: list[str]) -> DataFrame:
-    """Adds ``next_<column>`` from the document with the next greater id; the last gets the
-    first's. Ids are cut into runs of fixed width, and each run also gets the first document of
-    the following run, so no task sees more than one run at a time."""
-    run = F.expr(f"floor(`{id_column}` / {IDS_PER_RUN})")
-    heads = docs.groupBy(run.alias("run")).agg(F.min(id_column).alias("head"))
-    heads = docs.sparkSession.sql("""
-        SELECT lag(run, 1, last) OVER (ORDER BY run) AS run, head
-        FROM (SELECT *, max(run) OVER () AS last FROM {heads})""", heads=heads)
-    extra = docs.join(heads, F.col(id_column) == F.col("head")).withColumn("extra", F.lit(1)).drop("head")
-    rows = docs.withColumn("run", run).withColumn("extra", F.lit(0)).unionByName(extra)
-    following = [f"lead({c}) OVER (PARTITION BY run ORDER BY extra, `{id_column}`) AS next_{c}" for c in columns]
-    return rows.selectExpr("*", *following).where("extra = 0").drop("run", "extra")
+def in_runs(docs: DataFrame) -> DataFrame:
+    """Cuts documents into runs of ids of fixed width. Each run also gets, marked ``extra``, the
+    first document of the following run, and the last run that of the first, so that the next
+    document can be found within a run."""
+    run = F.expr(f"floor(id / {IDS_PER_RUN})")
+    heads = docs.groupBy(run.alias("run")).agg(F.min("id").alias("head"))
+    heads = heads.withColumn("last", F.expr("max(run) OVER ()")).selectExpr(
+        "lag(run, 1, last) OVER (ORDER BY run) AS run", "head")
+    extra = docs.join(heads, F.col("id") == F.col("head")).withColumn("extra", F.lit(1)).drop("head")
+    return docs.withColumn("run", run).withColumn("extra", F.lit(0)).unionByName(extra)
 
 
-def fingerprint_documents(docs: DataFrame, least: float = 0.002, most: float = 0.05,
+def fingerprint_documents(docs: DataFrame, least: float = 0.002, most: float = 0.01,
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Fingerprints all documents and tests how well the fingerprints stand an edit.
 
@@ -97,10 +95,12 @@ def fingerprint_documents(docs: DataFrame, least: float = 0.002, most: float = 0
         return (rows.withColumn("lexicon", lexicon.scalar())
                 .withColumn(name, F.expr(subset_hashes(text))).drop("lexicon"))
 
-    rows = with_next_document(hashed(texts, "text", "hashes"), "id", ["text", "hashes"])
-    rows = rows.selectExpr("id", "char_length(text) AS n", "text", "next_text", "hashes", "next_hashes").selectExpr(
+    rows = hashed(in_runs(texts), "text", "hashes")
+    following = "lead({0}) OVER (PARTITION BY run ORDER BY extra, id) AS next_{0}"
+    rows = rows.selectExpr("*", following.format("text"), following.format("hashes")).where("extra = 0")
+    rows = rows.selectExpr("*", "char_length(text) AS n").selectExpr(
         "id", "cast(n AS long) AS n_chars", "hashes", "next_hashes",
-        "concat(left(text, n - n div 4), left(next_text, cast(n div 4 AS int))) AS edited")
+        "concat(left(text, n - cast(n div 4 AS int)), left(next_text, cast(n div 4 AS int))) AS edited")
     rows = hashed(rows, "edited", "edited_hashes")
     as_text = "array_join(transform({}, h -> lpad(hex(h & 16777215), 6, '0')), '')"
     return rows.selectExpr(

@@ -172,21 +172,22 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024,
     firsts = counts.selectExpr("length", "task", """
         sum(n) OVER (PARTITION BY length ORDER BY task ROWS UNBOUNDED PRECEDING) - n AS before""")
 
-    def place(frames):
-        keys = slots.length.to_numpy(np.int64) << 44 | slots.first_rank.to_numpy(np.int64)
-        for frame in frames:
-            rank = (frame["rank"] + frame.before).to_numpy()
-            length = frame.length.to_numpy()
-            slot = slots.iloc[np.searchsorted(keys, length << 44 | rank, side="right") - 1]
-            turn, nth = np.divmod(rank - slot.first_rank.to_numpy(), slot.per_bin.to_numpy())
-            frame["sequence_id"] = slot.first_bin.to_numpy() + turn
-            frame["offset"] = slot.place.to_numpy() + nth * length
-            yield frame.drop(columns=["task", "rank", "before"])
-
-    schema = pieces.drop("task", "rank").schema.add("sequence_id", "long").add("offset", "long")
+    def place(batches):
+        table = {c: slots[c].to_numpy() for c in slots}
+        keys = table["length"] << 44 | table["first_rank"]
+        for batch in batches:
+            length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
+            at = np.searchsorted(keys, length << 44 | rank, side="right") - 1
+            turn, nth = np.divmod(rank - table["first_rank"][at], table["per_bin"][at])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept), pa.array(table["first_bin"][at] + turn),
+                 pa.array(table["place"][at] + nth * length)], names=[*kept, "sequence_id", "offset"])
+
+    kept = pieces.drop("task", "rank").columns
+    schema = pieces.select(*kept).schema.add("sequence_id", "long").add("offset", "long")
     columns = [id_column, "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    return (pieces.join(firsts, ["length", "task"]).select(*pieces.columns, "before")
-            .mapInPandas(place, schema).select(*columns, *["ids"] * with_ids))
+    return (pieces.join(firsts, ["length", "task"]).select(*kept, (F.col("rank") + F.col("before")).alias("rank"))
+            .mapInArrow(place, schema).select(*columns, *["ids"] * with_ids))
 
 
 def packed_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
