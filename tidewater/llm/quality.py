@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sinks.workspace import stager
 from ..sources.tables import read_table, spread
 
 WORDS = r"split(trim(text), '\\s+')"
@@ -56,7 +57,9 @@ def train_rules(labelled: DataFrame, trees: int = 20, depth: int = 3, penalty: f
                 seed: int = 1) -> dict[str, float]:
     """Weights of SQL conditions over the statistics, and of ``true`` for the intercept, from
     rows with the statistics and a 0/1 ``label``."""
-    features = labelled.select("label", *STATISTICS, array_to_vector(F.array(*STATISTICS)).alias("features")).cache()
+    # Fitting passes over the sample many times; a few partitions hold it.
+    sample = stager(labelled.sparkSession, "quality")(labelled.select("label", *STATISTICS)).coalesce(8)
+    features = sample.withColumn("features", array_to_vector(F.array(*STATISTICS))).cache()
     if features.select("label").distinct().count() < 2:
         share = features.agg(F.avg("label")).first()[0]
         features.unpersist()
