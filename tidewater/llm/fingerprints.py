@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table, spread
 
-TERM_IDS = 1 << 20  # terms are counted under hashed ids, so the lexicon has a fixed size
+TERM_IDS = 1 << 18  # terms are counted under hashed ids, so the lexicon has a fixed size
 SUBSETS = 32  # per density
 DENSITIES = ((20, 6), (26, 8), (34, 10), (44, 12))  # hash bits that choose a term's subset: of 2**6 and so on
 IDS_PER_RUN = 2048
