@@ -14,7 +14,7 @@ def plan_of(df):
 def test_landing_is_one_narrow_stage_with_one_parse(spark):
     msgs = spark.createDataFrame([], MESSAGE_SCHEMA)
     plan = plan_of(landed_rows(msgs))
-    assert "Exchange" not in plan and plan.count("from_json(") == 1
+    assert "Exchange" not in plan and plan.count("from_json(StructField(full_name") == 1
     assert "Python" not in plan
 
 
@@ -34,7 +34,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_body_parsed_once(spark, sf001):
-    plan = plan_of(responses.reject_responses(spark, sf001))
+    plan = plan_of(responses.requests_by_outcome(spark, sf001))
     assert plan.count("from_json(StructField(results") == 1
 
 

@@ -2,9 +2,10 @@
 
 import hashlib
 import json
+import os
 
 from tidewater.operators import responses as R
-from tidewater.plans.responses import postcode_hash_collisions
+from tidewater.plans.responses import reject_responses
 from tidewater.operators.publish import profile_message_value
 from tidewater.schemas import RESPONSE_SCHEMA
 
@@ -103,6 +104,22 @@ def test_reject_rate_by_hour(spark):
     assert row.rejected_share == 10 / 12
 
 
-def test_postcode_hash_collisions_plan_is_empty_on_distinct_texts(spark, sf001):
-    collisions = postcode_hash_collisions(spark, sf001)
-    assert collisions.columns == ["zip", "postcode_texts"] and collisions.count() == 0
+def test_acceptance_and_usernames_follow_the_json_types(spark):
+    # Made-up bodies: text after the JSON, a bare NaN, and strings that look like objects.
+    bodies = {1: '{"results":[{"login":{"username":"u"}}]} x', 2: '{"results":[NaN]}', 3: '{"results":["{a"]}',
+              4: '{"results":[{"login":{"username":123}}, "{b"]}', 5: '{"results":[{"a":"{b"}]}'}
+    df = spark.createDataFrame([(i, "p", "r", 1, 0, None, "u", 200, b, None, 1) for i, b in bodies.items()],
+                               RESPONSE_SCHEMA)
+    classified = R.with_envelope(df)
+    assert {r.request_id: r.reason for r in classified.collect()} == {
+        1: "invalid_body", 2: "invalid_body", 3: "no_results", 4: None, 5: None}
+    assert sorted((r.request_id, r.element_index, r.username) for r in R.explode_results(classified).collect()) == [
+        (4, 0, None), (5, 0, None)]
+
+
+def test_rejects_and_accepted_records_are_written_apart(spark, sf001, scratch):
+    rejected = reject_responses(spark, sf001, os.path.join(scratch, "out"))
+    accepted = spark.read.parquet(os.path.join(scratch, "out", "accepted"))
+    requests = spark.read.parquet(os.path.join(sf001, "api_responses.parquet")).select("request_id").distinct()
+    both = accepted.select("request_id").union(rejected.select("request_id"))
+    assert both.count() == both.distinct().count() == requests.count()

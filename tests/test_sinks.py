@@ -7,8 +7,8 @@ import os
 from tests.compare import assert_same_rows
 from tidewater.schemas import PROFILE_SCHEMA
 from tidewater.sinks.objectstore import configure_object_store, object_store_settings, session_settings
-from tidewater.sinks.tables import compact, export_csv, read_current, replace_table
-from tidewater.sinks.topic import as_topic_rows, kafka_writer_options
+from tidewater.sinks.tables import compact, export_csv, read_csv, read_current, replace_table
+from tidewater.sinks.topic import as_topic_rows, kafka_writer_options, write_topic_files
 from tidewater.sources.http import fetch_responses
 from tidewater.sources.kafka import kafka_reader_options
 
@@ -37,7 +37,7 @@ def test_replace_table_switches_versions(spark, scratch):
 def test_compact_keeps_every_row(spark, scratch):
     src = os.path.join(scratch, "src")
     spark.createDataFrame(ROWS * 50, PROFILE_SCHEMA).repartition(20).write.parquet(src)
-    version = compact(spark.read.parquet(src), src, os.path.join(scratch, "compacted"), target_file_bytes=1 << 20)
+    version = compact(spark, src, os.path.join(scratch, "compacted"), target_file_bytes=1 << 20)
     files = [f for f in os.listdir(version) if f.endswith(".parquet")]
     assert len(files) == 1
     assert_same_rows(spark.read.parquet(version).collect(), spark.read.parquet(src).collect())
@@ -48,13 +48,15 @@ def test_csv_round_trip_keeps_values(spark, scratch):
     export_csv(spark.createDataFrame(ROWS, PROFILE_SCHEMA), out)
     with open([os.path.join(out, f) for f in os.listdir(out) if f.endswith(".csv")][0]) as fh:
         assert fh.readline().startswith("full_name,gender,age")
-    back = (spark.read.option("header", "true").option("timeZone", "UTC").option("escape", '"')
-            .option("multiLine", "true")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").schema(PROFILE_SCHEMA).csv(out))
-    # The file writes NULL as an empty field and the empty string as "", but Spark's
-    # reader reads both back as NULL.
-    expected = [tuple(None if v == "" else v for v in r) for r in spark.createDataFrame(ROWS, PROFILE_SCHEMA).collect()]
-    assert_same_rows(back.collect(), expected)
+    assert_same_rows(read_csv(spark, out, PROFILE_SCHEMA).collect(), spark.createDataFrame(ROWS, PROFILE_SCHEMA).collect())
+
+
+def test_offsets_go_on_across_appends(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    values = spark.createDataFrame([("a",), ("b",), ("a",)], "value string")
+    write_topic_files(values, topic, "t", 2)
+    rows = write_topic_files(values, topic, "t", 2)
+    assert rows.count() == rows.select("partition", "offset").distinct().count() == 6
 
 
 def test_connector_options():

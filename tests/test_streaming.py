@@ -7,12 +7,14 @@ import time
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.test_sinks import MadeUpApi
 from tidewater.operators.messages import land_columns, with_profile
+from tidewater.operators.history import first_seen_users, new_users_per_day
 from tidewater.schemas import MESSAGE_SCHEMA
 from tidewater.sources.kafka import topic_file_stream
 from tidewater.streaming import activity
 from tidewater.streaming.landing import LandingConflict, run_to_end, start_landing
-from tidewater.streaming.pacing import paced_requests
+from tidewater.streaming.pacing import fetch_run, paced_requests
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, 23, 50, tzinfo=UTC)
@@ -51,6 +53,40 @@ def test_landing_equals_batch_and_resumes_once(spark, scratch):
     assert_same_rows(spark.read.parquet(out).collect(), both.collect())
 
 
+def test_copy_after_a_restart_lands_once(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    rows = made_up_messages(0, 8)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(os.path.join(src, "*"))
+    write_batch(spark, src, "b0", rows[:1])
+    run_to_end(start_landing(stream, out, ckpt, trigger=NOW))
+    time.sleep(2)
+    write_batch(spark, src, "b1", [rows[0], rows[7]])
+    run_to_end(start_landing(stream, out, ckpt, trigger=NOW))
+    assert spark.read.parquet(out).count() == 2
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_first_seen_does_not_depend_on_arrival_order(spark, scratch, order):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    batches = [made_up_messages(1, 3), made_up_messages(5, 3)]
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(os.path.join(src, "*"))
+    for i in order:
+        write_batch(spark, src, f"b{i}", batches[i])
+        parsed = with_profile(stream.select("topic", "partition", "offset", "timestamp", "value")).drop("value")
+        run_to_end(activity.start_sightings(parsed, out, os.path.join(scratch, "c"), NOW))
+    seen = first_seen_users(spark.read.parquet(out))
+    assert {r.username: r.offset for r in seen.collect()} == {"u1": 1, "u2": 2, "u3": 3}
+    assert [(r.day, r.new_users) for r in new_users_per_day(seen).orderBy("day").collect()] == [
+        (dt.date(2026, 3, 2), 1), (dt.date(2026, 3, 3), 2)]
+
+
+def test_fetch_run_keeps_its_budget(spark, scratch):
+    landed = fetch_run(spark, ["https://api.example/a", "https://api.example/b"], os.path.join(scratch, "out"),
+                       os.path.join(scratch, "ckpt"), MadeUpApi, budget=3, pause_seconds=0.1)
+    assert sorted((r.request_id, r.url[-1], r.status) for r in landed.collect()) == [
+        (0, "a", 200), (1, "b", 200), (2, "a", 200)]
+
+
 def test_new_checkpoint_on_landed_output_is_refused(spark, scratch):
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
     write_batch(spark, src, "b0", made_up_messages(0, 5))
@@ -85,8 +121,8 @@ def test_first_seen_and_hourly_activity_stream(spark, scratch):
         .parquet(os.path.join(src, "*"))
     parsed = with_profile(stream.select("topic", "partition", "offset", "timestamp", "value")).drop("value")
     seen_out = os.path.join(scratch, "seen")
-    run_to_end(activity.start_first_seen(parsed, seen_out, os.path.join(scratch, "c1"), NOW))
-    seen = {r.username: r.offset for r in spark.read.parquet(seen_out).collect()}
+    run_to_end(activity.start_sightings(parsed, seen_out, os.path.join(scratch, "c1"), NOW))
+    seen = {r.username: r.offset for r in first_seen_users(spark.read.parquet(seen_out)).collect()}
     assert seen == {"u1": 1, "u2": 2, "u3": 3, "u0": 4}
     act_out = os.path.join(scratch, "act")
     run_to_end(activity.start_hourly_activity(parsed, act_out, os.path.join(scratch, "c2"), NOW))

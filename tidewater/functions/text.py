@@ -25,8 +25,9 @@ def format_full_name(title, first, last) -> Column:
 
 
 def format_street_address(number, name) -> Column:
-    """``<number>, <street name>``, with the number in its JSON spelling."""
-    return F.concat(printed(number), F.lit(", "), printed(name))
+    """``<number>, <street name>``. A fraction of zeros is left out of the number."""
+    whole = F.regexp_replace(_col(number), r"^(-?[0-9]+)\.0+\z", "$1")
+    return F.concat(printed(whole), F.lit(", "), printed(name))
 
 
 def utf8_text(binary) -> Column:

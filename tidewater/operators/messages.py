@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
-    MESSAGE_JSON_OPTIONS, STRICT_JSON_OPTIONS, is_json_object, json_kind, utc_date, utf8_text,
+    ISO_TIMESTAMPS, MESSAGE_JSON_OPTIONS, STRICT_JSON_OPTIONS, is_json_object, json_kind, parse_json_object,
+    utc_date, utf8_text,
 )
 from tidewater.operators.scans import with_running_max
 from tidewater.schemas import (
@@ -17,6 +18,9 @@ from tidewater.schemas import (
 )
 
 
+PROFILE_JSON_OPTIONS = MESSAGE_JSON_OPTIONS | ISO_TIMESTAMPS
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message position. Copies of a message are identical in every
     column, so a whole-row ``distinct`` over the selected columns removes them; it
@@ -37,8 +41,10 @@ def parse_profile_value(value: Column, keep_values: bool = True, fail_fast: bool
     Malformed values give NULL fields; with ``fail_fast`` they fail the job instead.
     """
     schema = PROFILE_SCHEMA if keep_values else PROFILE_SCHEMA_COMPAT
-    options = dict(MESSAGE_JSON_OPTIONS, mode="FAILFAST") if fail_fast else MESSAGE_JSON_OPTIONS
-    return F.from_json(utf8_text(value), schema, options)
+    text = utf8_text(value)
+    if fail_fast:
+        return F.from_json(text, schema, PROFILE_JSON_OPTIONS | {"mode": "FAILFAST"})
+    return parse_json_object(text, schema, PROFILE_JSON_OPTIONS)
 
 
 def with_profile(messages: DataFrame, keep_values: bool = True) -> DataFrame:
@@ -61,7 +67,7 @@ def land_columns(messages: DataFrame, keep_values: bool = True) -> DataFrame:
 def parse_registered_date(messages: DataFrame) -> DataFrame:
     """``registered_date`` of each message as a timestamp: ISO-8601 text (UTC when no
     zone is given) or epoch seconds; anything else is NULL."""
-    parsed = F.from_json(utf8_text("value"), "registered_date timestamp", MESSAGE_JSON_OPTIONS)
+    parsed = parse_json_object(utf8_text("value"), "registered_date timestamp", PROFILE_JSON_OPTIONS)
     return messages.select(*MESSAGE_POSITION, parsed["registered_date"].alias("registered_date"))
 
 
@@ -77,8 +83,8 @@ def with_quarantine_reason(messages: DataFrame) -> DataFrame:
     an integer nor ISO-8601 text. Unknown or wrongly cased keys are not faults.
     """
     text = utf8_text("value")
-    typed = F.from_json(text, PROFILE_SCHEMA, MESSAGE_JSON_OPTIONS)
-    raw = F.from_json(text, PROFILE_TEXT_SCHEMA, STRICT_JSON_OPTIONS)
+    typed = F.from_json(text, PROFILE_SCHEMA, PROFILE_JSON_OPTIONS)
+    raw = parse_json_object(text, PROFILE_TEXT_SCHEMA, STRICT_JSON_OPTIONS)
     df = messages.withColumn("_typed", typed).withColumn("_raw", raw)
     bad_field = F.lit(False)
     for name in ["latitude", "longitude", "registered_date"]:
@@ -124,14 +130,14 @@ def message_size_stats(messages: DataFrame) -> DataFrame:
 
 
 def duplicate_payloads(distinct: DataFrame) -> DataFrame:
-    """Byte-identical values held by two or more messages."""
+    """Byte-identical values held by two or more messages, grouped by their SHA-256."""
     return (distinct.filter(F.col("value").isNotNull())
-            .groupBy("value")
-            .agg(F.count(F.lit(1)).alias("copies"),
+            .groupBy(F.sha2("value", 256).alias("_digest"))
+            .agg(F.first("value").alias("value"), F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("topic", "partition").alias("partitions"),
                  F.min("timestamp").alias("first_timestamp"),
                  F.max("timestamp").alias("last_timestamp"))
-            .filter(F.col("copies") >= 2))
+            .filter(F.col("copies") >= 2).drop("_digest"))
 
 
 def delivery_report(distinct: DataFrame) -> DataFrame:

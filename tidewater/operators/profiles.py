@@ -4,7 +4,7 @@ Grouped counts use partial aggregation, so a hot value (a monitoring account, a
 common country) is combined map-side before the shuffle.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import digits_only, md5_decimal, normalize_key, utc_month
@@ -26,32 +26,20 @@ def country_lookup(countries: DataFrame) -> DataFrame:
             .select("_nation_key", "_c.iso2", "_c.continent", "_c.calling_code"))
 
 
-# Largest lookup that is shipped to every task instead of shuffling the profiles.
-BROADCAST_ROWS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows (checked with a
-    bounded count); otherwise left to the planner, which then shuffles both sides."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def enrich_with_country(profiles: DataFrame, countries: DataFrame) -> DataFrame:
     """Every profile row plus iso2, continent and calling_code of its country.
 
-    The lookup is a reference table with one row per country spelling; after a size
-    check it is broadcast and the profile side is never shuffled.
+    The lookup is a reference table with one row per country spelling. Spark broadcasts it
+    where its size allows, and then the profiles are not shuffled.
     """
-    lookup = small_side(country_lookup(countries))
+    lookup = country_lookup(countries)
     keyed = with_nation_key(profiles, "_nation_key")
     return keyed.join(lookup, "_nation_key", "left").select(*PROFILE_FIELDS, "iso2", "continent", "calling_code")
 
 
 def unknown_countries(profiles: DataFrame, countries: DataFrame) -> DataFrame:
     """Nation spellings, exactly as stored, that the country lookup cannot resolve."""
-    lookup = small_side(country_lookup(countries).select("_nation_key"))
+    lookup = country_lookup(countries).select("_nation_key")
     keyed = with_nation_key(profiles.filter(F.col("nation").isNotNull()), "_nation_key")
     return (keyed.join(lookup, "_nation_key", "left_anti")
             .groupBy("nation")
@@ -60,23 +48,45 @@ def unknown_countries(profiles: DataFrame, countries: DataFrame) -> DataFrame:
 
 # No white space, exactly one @, non-empty text before it, and a non-empty text after it
 # that holds a dot.
-EMAIL_RULE = r"(?U)^[^\s@]+@[^\s@]*\.[^\s@]*$"
+EMAIL_RULE = r"(?U)^[^\s@]+@[^\s@]*\.[^\s@]*\z"
 
 
-def profile_field_checks(profiles: DataFrame) -> DataFrame:
-    """Per check: rows, nulls and non-null values breaking the rule, in one pass."""
+def field_rules() -> dict:
+    """Per checked column, the condition that a valid non-null value meets."""
     age_value = digits_only("age")
-    checks = {
+    return {
         "age": age_value.isNotNull() & (age_value <= 130),
         "email": F.col("email").rlike(EMAIL_RULE),
         "latitude": (F.col("latitude") >= -90) & (F.col("latitude") <= 90) & ~F.isnan("latitude"),
         "longitude": (F.col("longitude") >= -180) & (F.col("longitude") <= 180) & ~F.isnan("longitude"),
-        "zip": F.col("zip").rlike(r"^[0-9]{1,39}$"),
+        "zip": F.col("zip").rlike(r"^[0-9]{1,39}\z"),
     }
+
+
+def breaks_rule(column: str, rule) -> Column:
+    return F.col(column).isNotNull() & ~F.coalesce(rule, F.lit(False))
+
+
+def profile_quality_trend(landed: DataFrame) -> DataFrame:
+    """Per ``ingest_date`` and profile column: rows, nulls and values that break the column's rule
+    (NULL for columns without one), with their shares."""
+    rules = field_rules()
+    counts = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("nulls"),
+                       (F.count_if(breaks_rule(c, rules[c])) if c in rules else F.lit(None).cast("long")).alias("failed"))
+              for c in PROFILE_FIELDS]
+    daily = landed.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows"), F.array(*counts).alias("_c"))
+    return (daily.select("ingest_date", "rows", F.inline("_c"))
+            .select("ingest_date", "column_name", "rows", "nulls", (F.col("nulls") / F.col("rows")).alias("null_fraction"),
+                    "failed", (F.col("failed") / F.col("rows")).alias("failed_fraction")))
+
+
+def profile_field_checks(profiles: DataFrame) -> DataFrame:
+    """Per check: rows, nulls and non-null values breaking the rule, in one pass."""
+    checks = field_rules()
     aggs = [F.count(F.lit(1)).alias("rows")]
     for name, ok in checks.items():
         aggs.append(F.count_if(F.col(name).isNull()).alias(f"{name}__nulls"))
-        aggs.append(F.count_if(F.col(name).isNotNull() & ~F.coalesce(ok, F.lit(False))).alias(f"{name}__failed"))
+        aggs.append(F.count_if(breaks_rule(name, ok)).alias(f"{name}__failed"))
     wide = profiles.agg(*aggs)
     stack = ", ".join(f"'{n}', `{n}__nulls`, `{n}__failed`" for n in checks)
     return wide.selectExpr(f"stack({len(checks)}, {stack}) as (check_name, nulls, failed)", "rows") \
@@ -117,7 +127,7 @@ def nation_summary(profiles: DataFrame) -> DataFrame:
     """Per nation key: rows, distinct users and mean age of all-digit ages."""
     return (with_nation_key(profiles).groupBy("nation_key")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("username").alias("users"),
-                 F.avg(digits_only("age").cast("double")).alias("avg_age")))
+                 F.avg(digits_only("age")).alias("avg_age")))
 
 
 def nation_gender_rollup(profiles: DataFrame) -> DataFrame:
@@ -151,8 +161,8 @@ def geo_grid_density(profiles: DataFrame) -> DataFrame:
     ok = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() \
         & ~F.isnan("latitude") & ~F.isnan("longitude")
     return (profiles.filter(ok)
-            .groupBy(F.floor("latitude").cast("int").alias("lat_cell"),
-                     F.floor("longitude").cast("int").alias("lon_cell"))
+            .groupBy(F.floor("latitude").try_cast("int").alias("lat_cell"),
+                     F.floor("longitude").try_cast("int").alias("lon_cell"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("username").alias("users")))
 
 
@@ -170,8 +180,8 @@ def age_quantiles_by_nation(profiles: DataFrame, accuracy: int = 10_000) -> Data
     q = F.percentile_approx(F.col("_age"), [0.25, 0.5, 0.75], accuracy)
     return (with_nation_key(profiles).select("nation_key", age.alias("_age"))
             .filter(F.col("_age").isNotNull())
-            .withColumn("_age", F.col("_age").cast("int"))
             .groupBy("nation_key")
             .agg(F.count(F.lit(1)).alias("ages"), q.alias("_q"))
-            .select("nation_key", "ages", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                    F.col("_q")[2].alias("p75")))
+            .select("nation_key", "ages", F.col("_q")[0].try_cast("int").alias("p25"),
+                    F.col("_q")[1].try_cast("int").alias("p50"),
+                    F.col("_q")[2].try_cast("int").alias("p75")))

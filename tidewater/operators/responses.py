@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import (
     STRICT_JSON_OPTIONS, format_full_name, format_street_address, is_json_object, md5_decimal,
-    parse_decimal_double, printed, utc_hour,
+    parse_decimal_double, parse_json_object, printed, utc_hour,
 )
 from tidewater.schemas import ENVELOPE_SCHEMA, RESULT_SCHEMA
 
@@ -24,11 +24,32 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.distinct()
 
 
+def json_type(text: Column, path: str) -> Column:
+    """The type of the value at ``path`` of a JSON text, such as ``STRING``; NULL if there is none."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
+
+
+def mark_strings(results: Column, body: Column) -> Column:
+    """``results`` with quotes around string elements that begin with a brace, which would
+    otherwise look like objects. Only bodies with such a string are parsed for the types."""
+    kinds = F.try_variant_get(F.try_parse_json(body), "$.results", "array<variant>")
+    marked = F.zip_with(results, kinds, lambda text, kind: F.when(
+        text.startswith("{") & ~F.schema_of_variant(kind).startswith("OBJECT"),
+        F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text))
+    return F.when(body.rlike(r'"(\{|\\u007[bB])'), F.coalesce(marked, results)).otherwise(results)
+
+
+def json_username(element: Column) -> Column:
+    """``login.username`` of a result when it is a JSON string, else NULL."""
+    name = F.from_json(element, "login struct<username string>", STRICT_JSON_OPTIONS)["login"]["username"]
+    return F.when(~F.coalesce(json_type(element, "$.login.username") != "STRING", F.lit(False)), name)
+
+
 def with_envelope(responses: DataFrame) -> DataFrame:
     """Adds ``results`` (each element as JSON text, NULL when the body has no array there)
     and ``reason`` (NULL for accepted responses, else the first failing check)."""
     # Only bodies of status-200 responses are parsed; other statuses are rejected first.
-    env = F.when(F.col("status") == 200, F.from_json(F.col("body"), ENVELOPE_SCHEMA, STRICT_JSON_OPTIONS))
+    env = F.when(F.col("status") == 200, parse_json_object(F.col("body"), ENVELOPE_SCHEMA, STRICT_JSON_OPTIONS))
     # The body is parsed once: a one-element generator keeps later filters on the
     # parsed value from being pushed below it (which would parse the body again).
     parsed = responses.select("*", F.explode(F.array(env)).alias("_env"))
@@ -37,7 +58,7 @@ def with_envelope(responses: DataFrame) -> DataFrame:
     # array; the second parse only runs for those rare rows.
     invalid = (F.col("body").isNull() | F.col("_env").isNull()
                | (corrupt & ~is_json_object(F.col("body"))))
-    results = F.when(~corrupt, F.col("_env.results"))
+    results = F.when(~corrupt, mark_strings(F.col("_env.results"), F.col("body")))
     first = F.get(results, 0)
     reason = (F.when(F.col("status").isNull(), F.lit("connection_error"))
               .when(F.col("status") != 200, F.lit("http_status"))
@@ -89,8 +110,7 @@ def explode_results(classified: DataFrame) -> DataFrame:
             .select("request_id", F.posexplode("results").alias("element_index", "element"))
             .filter(F.col("element").startswith("{"))
             .select("request_id", F.col("element_index").cast("int"),
-                    F.from_json("element", "login struct<username string>",
-                                STRICT_JSON_OPTIONS)["login"]["username"].alias("username"),
+                    json_username(F.col("element")).alias("username"),
                     "element"))
 
 

@@ -1,10 +1,13 @@
 """Consumer-side jobs over the landed profile topic (``topic_messages``)."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import history, messages as M, sketches
 from tidewater.schemas import MESSAGE_POSITION
-from tidewater.sinks.workspace import stager
+from tidewater.plans.streams import replay_topic_from_earliest
+from tidewater.sinks.workspace import new_run_dir, stager
 from tidewater.sources import read_table
 
 
@@ -51,10 +54,15 @@ def parse_registered_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.parse_registered_date(topic(spark, tables_dir, parse_heavy=True)).distinct()
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Why each message does not land cleanly, or NULL."""
-    checked = M.with_quarantine_reason(topic(spark, tables_dir, parse_heavy=True))
-    return checked.select(*MESSAGE_POSITION, "reason").distinct()
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Lands clean messages as profile rows in ``<output>/landed`` and keeps the others raw, with
+    the reason, in ``<output>/quarantine``. Returns the reason of every message, or NULL."""
+    output = output or new_run_dir(spark, "quarantine_bad_messages")
+    checked = stager(spark, "quarantine_bad_messages")(
+        M.with_quarantine_reason(topic(spark, tables_dir, parse_heavy=True)).distinct())
+    M.land_columns(checked.where("reason IS NULL")).write.parquet(os.path.join(output, "landed"))
+    checked.where("reason IS NOT NULL").write.parquet(os.path.join(output, "quarantine"))
+    return checked.select(*MESSAGE_POSITION, "reason")
 
 
 def message_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,8 +131,8 @@ def store_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_within_10_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stage = stager(spark, "dedup_within_10_minutes")
-    return history.drop_resends(stage(distinct_topic(spark, tables_dir, "timestamp", "value")), 600)
+    """The topic, read as a stream, without payloads repeated within 10 minutes."""
+    return history.drop_resends(replay_topic_from_earliest(spark, tables_dir), 600)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for jobs SQL can state exactly.

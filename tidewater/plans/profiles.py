@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import profiles as P
 from tidewater.operators.publish import encode_profile_json as encode
+from tidewater.plans.streams import land_profiles_by_day
 from tidewater.sources import read_table
 
 
@@ -11,6 +12,11 @@ def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "profile_store")
 
 
+def profile_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls and rule failures of every column per UTC day of landing."""
+    return P.profile_quality_trend(land_profiles_by_day(spark, tables_dir))
+
+
 def countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "country_codes")
 

@@ -1,5 +1,7 @@
 """Producer jobs over the landed API responses (``api_responses``)."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tidewater.operators import history, responses as R, sketches
 from tidewater.operators.messages import parse_profile_value
 from tidewater.operators.publish import profile_message_value
 from tidewater.schemas import PROFILE_FIELDS
-from tidewater.sinks.workspace import stager
+from tidewater.sinks.workspace import new_run_dir, stager
 from tidewater.sources import read_table
 
 
@@ -43,9 +45,15 @@ def keep_ok_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.distinct_responses(ok)
 
 
-def reject_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Responses that yield no profile, with the first reason that applies."""
-    return R.reject_responses(classified_responses(spark, tables_dir)).distinct()
+def reject_responses(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the responses that yield no profile, with the first reason that applies, to
+    ``<output>/rejected`` and the flat records of the others to ``<output>/accepted``. Returns
+    the rejects."""
+    output = output or new_run_dir(spark, "reject_responses")
+    rejected = os.path.join(output, "rejected")
+    R.reject_responses(classified_responses(spark, tables_dir)).distinct().write.parquet(rejected)
+    flatten_profile(spark, tables_dir).write.parquet(os.path.join(output, "accepted"))
+    return spark.read.parquet(rejected)
 
 
 def unwrap_first_result(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,17 +132,6 @@ def fetch_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.fetch_latency_quantiles(timed.distinct())
 
 
-def postcode_hash_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zip values that two or more distinct postcode texts of the API responses hash to,
-    with how many texts share each; an empty result confirms the pseudonym never merges
-    two postcodes seen so far."""
-    elements = R.explode_results(classified_responses(spark, tables_dir))
-    texts = elements.select(R.postcode_text(R.parse_result(F.col("element"))).alias("postcode_text")).distinct()
-    return (texts.groupBy(md5_decimal("postcode_text").alias("zip"))
-            .agg(F.count(F.lit(1)).alias("postcode_texts"))
-            .filter(F.col("postcode_texts") >= 2))
-
-
 def reverse_zip_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed zip values matched to the postcodes seen in API responses, by hashing every
     distinct candidate postcode and joining on the hash."""

@@ -2,17 +2,18 @@
 
 A versioned table is a folder of immutable version folders plus a commit log of tiny
 files ``_commits/<n>``, each naming the version it makes current. A commit file is
-created only if absent, so two writers cannot both commit number n, and readers
-either see the old version or the new one, never a mix of files.
+written under another name and then renamed, which fails if the number is taken. So two
+writers cannot both commit number n, and readers see the old version or the new one, never a
+mix of files. This needs a store with atomic renames, such as HDFS or a local disk; on plain
+object stores, use one writer at a time.
 """
 
-import math
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.sinks.workspace import hadoop_path, total_bytes
+from tidewater.sinks.workspace import hadoop_path
 
 
 def _commits(spark: SparkSession, root: str):
@@ -40,42 +41,48 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, root))
 
 
-def replace_table(df: DataFrame, root: str, files: int | None = None) -> str:
+def replace_table(df: DataFrame, root: str) -> str:
     """Writes ``df`` as a new version of the table at ``root`` and makes it current
     atomically. Rerunning with the same input gives a table with the same rows."""
     spark = df.sparkSession
     name = f"v-{uuid.uuid4().hex}"
-    out = df.repartition(files) if files else df
-    out.write.mode("errorifexists").parquet(os.path.join(root, name))
-    fs, p, numbers = _commits(spark, root)
-    jvm = spark.sparkContext._jvm
-    commit = jvm.org.apache.hadoop.fs.Path(p, str((numbers[-1] + 1) if numbers else 0))
-    stream = fs.create(commit, False)
+    df.write.mode("errorifexists").parquet(os.path.join(root, name))
+    fs, folder, numbers = _commits(spark, root)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(folder, f"{name}.draft")
+    stream = fs.create(draft, False)
     try:
         stream.write(bytearray(name.encode("utf-8")))
     finally:
         stream.close()
+    keep_existing = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(draft), fs.makeQualified(hadoop.Path(folder, str(numbers[-1] + 1 if numbers else 0))),
+                 keep_existing)
     return os.path.join(root, name)
 
 
-def compact(df: DataFrame, source_path: str, root: str, target_file_bytes: int = 128 << 20) -> str:
-    """Rewrites a table into files of about ``target_file_bytes`` as a new version of
-    ``root``. Rows are only redistributed (round robin), never changed or dropped."""
-    size = total_bytes(df.sparkSession, source_path)
-    files = max(1, math.ceil(size / target_file_bytes))
-    return replace_table(df, root, files)
+def compact(spark: SparkSession, source: str, root: str, target_file_bytes: int = 128 << 20) -> str:
+    """Rewrites the Parquet files of ``source`` into files of about ``target_file_bytes`` as a new
+    version of ``root``. The scan packs small files into splits of that size and each split is
+    written as one file, so no row is shuffled, changed or dropped."""
+    session = spark.newSession()
+    for key, value in {"maxPartitionBytes": target_file_bytes, "openCostInBytes": 0, "minPartitionNum": 1}.items():
+        session.conf.set(f"spark.sql.files.{key}", str(value))
+    return replace_table(session.read.parquet(source), root)
+
+
+CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "escape": '"', "timeZone": "UTC",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; timestamps as ISO-8601 UTC text. Values are written exactly,
-    edge white space included (Spark's CSV writer trims it unless told not to); NULL is
-    an empty field and the empty string a quoted empty field. Spark's own CSV reader
-    reads both back as NULL; other tools can tell them apart."""
-    (df.write.mode("errorifexists")
-     .option("header", "true")
-     .option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .option("timeZone", "UTC")
-     .option("escape", '"')
-     .csv(path))
+    """CSV with a header; timestamps as ISO-8601 UTC text. Values are written exactly, edge
+    white space included. NULL is written as ``\\N``, so the empty string stays apart from it."""
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS)
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Reads an export back exactly."""
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)

@@ -3,12 +3,14 @@
 ``write_kafka`` is the production sink: value only, no key, failures fail the job
 (Spark's Kafka sink is at-least-once). ``write_topic_files`` lands the same rows in the
 Kafka source column layout as Parquet, for offline runs and tests; its partition is a
-hash of the value and its offsets are unique and increasing within a partition.
+hash of the value and its offsets go on from the greatest one in the partition.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.sinks.workspace import hadoop_path
+
 
 def kafka_writer_options(bootstrap_servers: str, topic: str, client_id: str = "profile-producer",
                          **extra) -> dict:
@@ -18,9 +20,16 @@ def kafka_writer_options(bootstrap_servers: str, topic: str, client_id: str = "p
     return opts
 
 
-def write_kafka(values: DataFrame, bootstrap_servers: str, topic: str, **extra) -> None:
-    """Batch write of the ``value`` column (string or binary) as keyless messages."""
-    values.select(F.col("value").cast("binary").alias("value")) \
+def topic_partition(value, partitions: int):
+    """The partition of a keyless message, by a hash of its value."""
+    return F.pmod(F.xxhash64(value), F.lit(partitions)).cast("int")
+
+
+def write_kafka(values: DataFrame, bootstrap_servers: str, topic: str, partitions: int, **extra) -> None:
+    """Batch write of the ``value`` column (string or binary) as keyless messages, spread over
+    the topic's ``partitions``."""
+    value = F.col("value").cast("binary")
+    values.select(value.alias("value"), topic_partition(value, partitions).alias("partition")) \
         .write.format("kafka").options(**kafka_writer_options(bootstrap_servers, topic, **extra)).save()
 
 
@@ -31,7 +40,7 @@ def as_topic_rows(values: DataFrame, topic: str, partitions: int) -> DataFrame:
         F.lit(None).cast("binary").alias("key"),
         value.alias("value"),
         F.lit(topic).alias("topic"),
-        F.pmod(F.xxhash64(value), F.lit(partitions)).cast("int").alias("partition"),
+        topic_partition(value, partitions).alias("partition"),
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
@@ -40,5 +49,11 @@ def as_topic_rows(values: DataFrame, topic: str, partitions: int) -> DataFrame:
 def write_topic_files(values: DataFrame, path: str, topic: str, partitions: int = 6) -> DataFrame:
     """Appends the values to a Parquet topic folder and returns the rows as landed."""
     rows = as_topic_rows(values, topic, partitions)
+    fs, folder = hadoop_path(values.sparkSession, path)
+    if fs.exists(folder):
+        last = (values.sparkSession.read.parquet(path).groupBy("partition")
+                .agg((F.max("offset") + 1).alias("_next")))
+        rows = (rows.join(last, "partition", "left")
+                .withColumn("offset", F.col("offset") + F.coalesce("_next", F.lit(0))).select(*rows.columns))
     rows.write.mode("append").parquet(path)
     return values.sparkSession.read.parquet(path)

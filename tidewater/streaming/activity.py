@@ -4,69 +4,32 @@ Both write through Spark's Parquet file sink, whose commit log makes each micro-
 land exactly once across failures and restarts.
 """
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions import utc_date, utc_hour
+from tidewater.schemas import MESSAGE_POSITION
 
-# The pandas functions below run on executors; they are pickled by value, so executors
-# need pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ORDER = ["timestamp", "topic", "partition", "offset"]
-FIRST_SEEN_COLUMNS = "username string, topic string, partition int, offset long, timestamp timestamp, " \
-                     "email string, nation string"
-
-
-def _earliest_per_username(batches):
-    """mapInPandas combiner: the earliest row of each username in one partition, so a
-    username that sends a third of the messages reaches the state store as one row
-    per partition."""
-    best = None
-    for pdf in batches:
-        rows = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-        best = rows.sort_values(ORDER, kind="stable").drop_duplicates("username", keep="first")
-    if best is not None and len(best):
-        yield best
 
-
-def first_seen_stream(parsed_stream: DataFrame) -> DataFrame:
-    """One row per username, from its earliest message in the first micro-batch that
-    carries it. A message arriving in a later batch with an earlier timestamp cannot
-    retract a row already appended.
-
-    Per micro-batch: each input partition keeps its earliest row per username (so a
-    username holding a third of the messages is cut to one row per partition), rows
-    are then partitioned by username and combined again to exactly one row per
-    username, and a keyed de-duplication emits usernames not seen in earlier batches.
-    The only state is one entry per username, kept by Spark's state store.
-    """
+def start_sightings(parsed_stream: DataFrame, output_path: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Lands one narrow row per message with a username. The earliest per username is taken
+    when read (``history.first_seen_users``), so it does not depend on the order in which
+    messages arrive, and the stream keeps no state."""
     rows = (parsed_stream.filter(F.col("username").isNotNull())
-            .select("username", "topic", "partition", "offset", "timestamp", "email", "nation"))
-    per_partition = rows.mapInPandas(_earliest_per_username, FIRST_SEEN_COLUMNS)
-    per_batch = per_partition.repartition("username").mapInPandas(_earliest_per_username, FIRST_SEEN_COLUMNS)
-    return per_batch.dropDuplicates(["username"])
-
-
-def start_first_seen(parsed_stream: DataFrame, output_path: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Appends first sightings to a Parquet folder (one row per username ever)."""
-    return (first_seen_stream(parsed_stream).writeStream.format("parquet").outputMode("append")
+            .select("username", *MESSAGE_POSITION, "timestamp", "email", "nation"))
+    return (rows.writeStream.format("parquet").outputMode("append")
             .option("path", output_path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
 def start_hourly_activity(parsed_stream: DataFrame, output_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Lands (topic, hour, username) for every message, in folders by UTC date. Late
+    """Lands position, hour and username of every message, in folders by UTC date. Late
     messages land in their own hour however late they arrive; nothing is dropped for
     lateness, and hourly figures are aggregated when read (``hourly_activity``)."""
-    rows = parsed_stream.select(utc_date("timestamp").alias("day"), "topic",
+    rows = parsed_stream.select(utc_date("timestamp").alias("day"), *MESSAGE_POSITION,
                                 utc_hour("timestamp").alias("hour"), "username")
     return (rows.writeStream.format("parquet").outputMode("append").partitionBy("day")
             .option("path", output_path).option("checkpointLocation", checkpoint)
@@ -74,5 +37,6 @@ def start_hourly_activity(parsed_stream: DataFrame, output_path: str, checkpoint
 
 
 def hourly_activity(landed: DataFrame) -> DataFrame:
-    """Messages per topic, UTC hour and username (NULL username kept) from landed rows."""
-    return landed.groupBy("topic", "hour", "username").agg(F.count(F.lit(1)).alias("messages"))
+    """Messages per topic, UTC hour and username (NULL username kept) from landed rows, of
+    which copies count once."""
+    return landed.distinct().groupBy("topic", "hour", "username").agg(F.count(F.lit(1)).alias("messages"))

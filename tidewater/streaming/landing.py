@@ -11,25 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions import utc_date
-from tidewater.operators.messages import land_columns, parse_profile_value
+from tidewater.operators.messages import parse_profile_value
 from tidewater.schemas import MESSAGE_POSITION, PROFILE_SCHEMA, PROFILE_SCHEMA_COMPAT
 from tidewater.sinks.workspace import hadoop_path
 
-# How long a message position is remembered to drop a second copy of it.
-POSITION_MEMORY = "1 hour"
 
+def distinct_positions(stream: DataFrame) -> DataFrame:
+    """Drops repeated copies of a message (same topic, partition and offset), however far
+    apart they arrive.
 
-def distinct_positions(stream: DataFrame, memory: str = POSITION_MEMORY) -> DataFrame:
-    """Drops repeated copies of a message (same topic, partition and offset).
-
-    A broker never serves one position twice, but a replayed topic table can hold
-    copies. Positions are remembered for ``memory`` of processing time, so the state is
-    bounded and no message is ever dropped for being late in event time.
-    """
-    return (stream.withColumn("_seen_at", F.current_timestamp())
-            .withWatermark("_seen_at", memory)
-            .dropDuplicatesWithinWatermark(MESSAGE_POSITION)
-            .drop("_seen_at"))
+    A replayed topic table can hold copies; the positions seen are kept in the query's state
+    store. A broker serves every position once, so landings from one leave this step out."""
+    return stream.dropDuplicates(MESSAGE_POSITION)
 
 
 class LandingConflict(RuntimeError):
@@ -47,14 +40,16 @@ def check_resumable(spark: SparkSession, output_path: str, checkpoint: str) -> N
         raise LandingConflict(f"{output_path} has a sink log but checkpoint {checkpoint} is empty")
 
 
-def landed_rows(messages: DataFrame, keep_values: bool = True, by_day: bool = False) -> DataFrame:
-    """The 14 landed columns of each message; with ``by_day`` first its UTC ``ingest_date``."""
-    if not by_day:
-        return land_columns(messages, keep_values)
+def landed_rows(messages: DataFrame, keep_values: bool = True, by_day: bool = False,
+                dedupe: bool = False) -> DataFrame:
+    """The 14 landed columns of each message; with ``by_day`` first its UTC ``ingest_date``.
+    Values are parsed before copies are dropped, so raw payloads are not shuffled."""
     parsed = parse_profile_value(F.col("value"), keep_values).alias("_p")
     schema = PROFILE_SCHEMA if keep_values else PROFILE_SCHEMA_COMPAT
-    cols = [F.col("_p")[f.name].alias(f.name) for f in schema.fields]
-    return messages.select(utc_date("timestamp").alias("ingest_date"), parsed).select("ingest_date", *cols)
+    rows = messages.select(*MESSAGE_POSITION, utc_date("timestamp").alias("ingest_date"), parsed)
+    if dedupe:
+        rows = distinct_positions(rows)
+    return rows.select(*["ingest_date"] * by_day, *[F.col("_p")[f.name].alias(f.name) for f in schema.fields])
 
 
 def start_landing(messages: DataFrame, output_path: str, checkpoint: str, keep_values: bool = True,
@@ -64,8 +59,7 @@ def start_landing(messages: DataFrame, output_path: str, checkpoint: str, keep_v
     ``{"availableNow": True}`` for a backfill that stops when caught up."""
     spark = messages.sparkSession
     check_resumable(spark, output_path, checkpoint)
-    source = distinct_positions(messages) if dedupe else messages
-    rows = landed_rows(source, keep_values, by_day)
+    rows = landed_rows(messages, keep_values, by_day, dedupe)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "1 second"})))
