@@ -1,10 +1,16 @@
 """Jobs over the landed profile table (``profile_store``) and the country lookup."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import profiles as P
+from tidewater.operators import profiles as P, reconcile
 from tidewater.operators.publish import encode_profile_json as encode
+from tidewater.plans.messages import parse_profile_json, parsed_messages
+from tidewater.plans.responses import responses_to_profile_table
 from tidewater.plans.streams import land_profiles_by_day
+from tidewater.sinks.tables import read_current, replace_table
+from tidewater.sinks.workspace import new_run_dir
 from tidewater.sources import read_table
 
 
@@ -17,6 +23,31 @@ def profile_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.profile_quality_trend(land_profiles_by_day(spark, tables_dir))
 
 
+def reconcile_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each profile record with the number of responses, messages and landed rows that hold it."""
+    return reconcile.reconcile_stages(responses_to_profile_table(spark, tables_dir),
+                                      parse_profile_json(spark, tables_dir), store(spark, tables_dir))
+
+
+def restore_lost_columns(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The landed table with lost zip and picture values refilled from the topic, as a new version
+    of the table at ``root``."""
+    root = root or os.path.join(new_run_dir(spark, "restore_lost_columns"), "profiles")
+    parsed = parsed_messages(spark, tables_dir, distinct=False)
+    replace_table(reconcile.restore_lost_columns(store(spark, tables_dir), parsed), root)
+    return read_current(spark, root)
+
+
+def clean_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed table with uniform text, valid values, country codes and no repeats."""
+    return reconcile.clean_profiles(store(spark, tables_dir), countries(spark, tables_dir))
+
+
+def resolve_person_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind each username, by shared email addresses and phone numbers."""
+    return reconcile.resolve_person_identities(store(spark, tables_dir))
+
+
 def countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "country_codes")
 
