@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..sinks.workspace import stager
 from ..sources.tables import read_table, spread
-from .components import connected_components
 
 CELL_VECTORS = 2048
 MOST_PIVOTS = 4096
