@@ -29,6 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = both.where("b > a").join(smallest, "a").selectExpr("b AS a", "m AS b").distinct()
         # Small star: a node and its smaller neighbours move to the smallest of them.
         smallest = links.groupBy("a").agg(F.min("b").alias("m"))
-        links = stage(links.join(smallest, "a").selectExpr("inline(array(named_struct('a', a, 'b', m), named_struct('a', b, 'b', m)))")
+        links = stage(links.join(smallest, "a")
+                      .selectExpr("inline(array(named_struct('a', a, 'b', m), named_struct('a', b, 'b', m)))")
                       .where("a != b").distinct())
     return links.selectExpr("a AS node", "b AS component").union(links.selectExpr("b", "b").distinct())

@@ -11,9 +11,8 @@ order (a time slice or an offset range):
 3. an equi-join on (key, bucket) combines the two. The big side is already
    partitioned by (key, bucket) for step 1, so the join adds no second shuffle of it.
 
-The bucket column must be non-decreasing in the order. The per-bucket aggregate is
-computed from the windowed rows, which are already partitioned by (key, bucket), so
-Spark reuses that one shuffle of the input for the aggregate and the join.
+The bucket column must be non-decreasing in the order. The input is read twice, for the rows
+and for the per-bucket aggregate; callers whose input is costly to compute stage it first.
 """
 
 from pyspark.sql import DataFrame, Window

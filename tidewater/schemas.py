@@ -93,17 +93,6 @@ RESULT_SCHEMA = T.StructType(
     + [T.StructField("picture", T.StructType(_text("large")), True)]
 )
 
-# The producer's flat record before it is serialised.
-FLAT_PROFILE_SCHEMA = T.StructType([
-    T.StructField("full_name", T.StringType()), T.StructField("gender", T.StringType()),
-    T.StructField("age", T.IntegerType()), T.StructField("address", T.StringType()),
-    T.StructField("city", T.StringType()), T.StructField("email", T.StringType()),
-    T.StructField("phone", T.StringType()), T.StructField("nation", T.StringType()),
-    T.StructField("username", T.StringType()), T.StructField("registered_date", T.StringType()),
-    T.StructField("zip", T.StringType()), T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()), T.StructField("picture", T.StringType()),
-])
-
 # The shared events table, a second record shape carried through the message path.
 EVENT_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType(), True),
@@ -113,6 +102,3 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType(), True),
     T.StructField("props", T.StringType(), True),
 ])
-
-COUNTRY_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True)
-                               for n in ["country", "iso2", "iso3", "continent", "calling_code"]])
