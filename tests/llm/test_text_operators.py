@@ -101,11 +101,10 @@ def brute_force_groups(n, percent):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-@pytest.mark.parametrize("leaders", [0, 2])
-def test_near_copies_are_grouped_as_by_brute_force(docs, monkeypatch, leaders):
-    # Without leaders, the signature trees find every link.
-    monkeypatch.setattr(ngram_join, "LEADERS", leaders)
-    monkeypatch.setattr(ngram_join, "TREE_ROWS", 2)
+@pytest.mark.parametrize("rows", [2, 4096])
+def test_near_copies_are_grouped_as_by_brute_force(docs, monkeypatch, rows):
+    # With few rows to a tree, cells are cut into blocks.
+    monkeypatch.setattr(ngram_join, "TREE_ROWS", rows)
     got = ngram_join.group_near_copies(docs, n=4, percent=85).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force_groups(4, 85)
 

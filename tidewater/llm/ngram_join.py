@@ -8,8 +8,8 @@ threshold. What is left is compared set by set.
 
 The forest is spread over the cluster by minimum hashes: sets with a Jaccard similarity of s share
 each of their ``CELLS`` minimum hashes with probability s, so a pair at 0.85 has no cell in common
-once in 8 billion times. The members of a cell are first compared with one of them, its leader.
-Most copies are linked after that, and the traversal drops node pairs that are linked already.
+once in 8 billion times. Cells are joined in rounds. The first rounds, over one minimum hash each,
+link most copies; later ones only look at cells whose members are not yet in one group.
 """
 
 import numpy as np
@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..sinks.workspace import stager
 from ..sources.tables import read_table, spread
 from .bytescan import Powers, mix, prefix_sums, span_hashes, text_blocks, word_spans
-from .components import connected_components
 
 CELLS = 12
-LEADERS = 2  # cells whose leaders are compared first
+ROUNDS = ((0,), (1,), tuple(range(2, CELLS)))
 BITS = 2048
 FANOUT = 16
 TREE_ROWS = 4096
@@ -63,6 +63,12 @@ def shingle_sets(texts: pa.Array, n: int):
         yield first, sets
 
 
+def bitmap(grams: np.ndarray) -> bytes:
+    bits = np.zeros(BITS, bool)
+    bits[grams % np.uint64(BITS)] = True
+    return np.packbits(bits).tobytes()
+
+
 def signatures(docs: DataFrame, n: int) -> DataFrame:
     """(id, n, key, bits, cells) of all documents (id, text): the size of the set, a 128-bit hash
     of it, its bitmap and its minimum hashes."""
@@ -74,9 +80,7 @@ def signatures(docs: DataFrame, n: int) -> DataFrame:
                 for s in sets:
                     rows["n"].append(len(s))
                     rows["key"].append(mix(s).sum().tobytes() + mix(s ^ STEP).sum().tobytes())
-                    bitmap = np.zeros(BITS, bool)
-                    bitmap[s % np.uint64(BITS)] = True
-                    rows["bits"].append(np.packbits(bitmap).tobytes())
+                    rows["bits"].append(bitmap(s))
                     cells = ((s ^ seeds[:, None]) * STEP).min(1).view(np.int64) if len(s) else seeds[:0]
                     rows["cells"].append(cells.astype(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -133,56 +137,78 @@ class SignatureTree:
                 stack.append((level - 1, x[real], y[real]))
 
 
-def tree_candidates(members: DataFrame, percent: int) -> DataFrame:
-    """(a, b) that may be linked, from members (cell, id, n, bits, component) of mixed cells.
-
-    Small cells share a task; a crowded cell is cut into blocks, and each pair of blocks is a task."""
+def deal_cells(members: DataFrame, every_pair: bool) -> DataFrame:
+    """Members (cell, id, ...) with their task. Small cells share a task. A crowded cell is cut into
+    blocks, each joined with itself or, with ``every_pair``, with all others in a task per pair."""
     sizes = members.groupBy("cell").agg(F.expr(f"ceil(count(*) / {TREE_ROWS})").alias("blocks"))
     tasks = max(1, members.count() // TREE_ROWS)
-    rows = members.join(sizes, "cell").withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
-    rows = rows.select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other")).selectExpr(
-        "cell", "id", "n", "bits", "component", "own", "least(own, other) AS x", "greatest(own, other) AS y",
-        f"if(blocks = 1, pmod(cell, {tasks}), cell) AS task")
-
-    def join(frame: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, cell in frame.sort_values(["cell", "n"]).groupby("cell", sort=False):
-            sides = [cell[cell.own == own] for own in dict.fromkeys((cell.x.iloc[0], cell.y.iloc[0]))]
-            trees = [SignatureTree(np.frombuffer(b"".join(s.bits), np.uint64).reshape(-1, BITS // 64),
-                                   s.n.to_numpy(), s.component.to_numpy()) for s in sides if len(s)]
-            if len(trees) < len(sides):
-                continue
-            for a, b in trees[0].join(trees[-1], percent):
-                found.append(np.stack([sides[0].id.to_numpy()[a], sides[-1].id.to_numpy()[b]], 1))
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame(np.unique(np.sort(pairs, 1), axis=0), columns=["a", "b"])
-
-    return rows.groupBy("task", "x", "y").applyInPandas(join, "a long, b long").distinct()
-
-
-def exact_links(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets have a Jaccard similarity of at least ``percent`` / 100."""
-    wanted = pairs.selectExpr("explode(array(a, b)) AS id").distinct()
+    other = "explode(sequence(0L, blocks - 1))" if every_pair else "own"
+    return (members.join(sizes, "cell").withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
+            .withColumn("other", F.expr(other))
+            .withColumns({"x": F.expr("least(own, other)"), "y": F.expr("greatest(own, other)"),
+                          "task": F.expr(f"if(blocks = 1, pmod(cell, {tasks}), cell)")}).drop("blocks", "other"))
+
+
+def cell_pairs(frame: pd.DataFrame, percent: int):
+    """Yields, cell by cell, the rows of two blocks (or twice one) and their possible pairs."""
+    for _, cell in frame.sort_values(["cell", "n"]).groupby("cell", sort=False):
+        sides = [cell[cell.own == own] for own in dict.fromkeys((cell.x.iloc[0], cell.y.iloc[0]))]
+        if all(map(len, sides)):
+            trees = [SignatureTree(np.frombuffer(b"".join(side.bits), np.uint64).reshape(-1, BITS // 64),
+                                   side.n.to_numpy(), side.component.to_numpy()) for side in sides]
+            yield sides[0], sides[-1], trees[0].join(trees[-1], percent)
+
+
+def join_cells(members: DataFrame, docs: DataFrame, n: int, percent: int, every_pair: bool) -> DataFrame:
+    """Links (a, b) that connect all members (cell, id, n, bits, component) of a cell which reach the
+    threshold, and no more than that. A first pass over the signatures finds the members with a
+    possible partner; only their sets are read."""
+    stage = stager(docs.sparkSession, "ngram-cells")
+    dealt = deal_cells(members, every_pair)
+    place = ["cell", "id", "n", "component", "own", "x", "y", "task"]
+
+    def find(frame: pd.DataFrame) -> pd.DataFrame:
+        found = [frame.iloc[:0]]
+        for left, right, pairs in cell_pairs(frame, percent):
+            marks = np.zeros(len(left), bool), np.zeros(len(right), bool)
+            for a, b in pairs:
+                marks[0][a] = marks[1][b] = True
+            found += [left[marks[0] | marks[1]]] if left is right else [left[marks[0]], right[marks[1]]]
+        return pd.concat(found)[place]
+
+    possible = stage(dealt.groupBy("task", "x", "y").applyInPandas(find, dealt.select(*place).schema))
 
     def read(batches):
         for batch in batches:
             sets = [s.tobytes() for _, block in shingle_sets(batch.column(1), n) for s in block]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "grams"])
 
-    sets = stager(docs.sparkSession, "ngram-sets")(
-        docs.join(wanted, "id", "left_semi").mapInArrow(read, "id long, grams binary"))
-
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return (pairs.join(sets.selectExpr("id AS a", "grams AS x"), "a").join(sets.selectExpr("id AS b", "grams AS y"), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        frame["bits"] = [bitmap(np.frombuffer(g, np.uint64)) for g in frame.grams]
+        for left, right, pairs in cell_pairs(frame, percent):
+            sets = {i: np.frombuffer(g, np.uint64) for side in (left, right) for i, g in zip(side.id, side.grams)}
+            group = dict(zip(left.id, left.component)) | dict(zip(right.id, right.component))
+            ids, others = left.id.to_numpy(), right.id.to_numpy()
+            root = {c: c for c in group.values()}
+
+            def top(c):
+                while root[c] != c:
+                    root[c] = c = root[root[c]]
+                return c
+
+            for a, b in pairs:
+                for i, j in zip(ids[a].tolist(), others[b].tolist()):
+                    one, two = top(group[i]), top(group[j])
+                    if one != two:
+                        both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                        if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                            root[one] = two
+                            links.append((i, j))
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    sets = docs.join(possible.select("id").distinct(), "id", "left_semi").mapInArrow(read, "id long, grams binary")
+    return possible.join(sets, "id").groupBy("task", "x", "y").applyInPandas(compare, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -199,36 +225,18 @@ def group_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_column:
     # Equal sets have the smallest of their ids as representative; only that is compared.
     classes = stage(signed.where("n > 0").groupBy("key").agg(F.min("id").alias("rep")))
     reps = signed.join(classes.selectExpr("rep AS id"), "id", "left_semi")
-    cells = reps.select("id", "n", F.posexplode("cells").alias("i", "value")).selectExpr(
-        "id", "n", "i", "xxhash64(i, value) AS cell")
-    leaders = cells.groupBy("cell").agg(F.expr("min_by(struct(id, n), xxhash64(id, cell))").alias("leader"),
-                                        F.count("*").alias("size")).where("size > 1")
-    cells = stage(cells.join(leaders, "cell"))
-
-    # The leaders' comparisons pass the same bounds as the trees' before sets are read.
-    led = (cells.where(f"i < {LEADERS} AND id != leader.id AND 100 * least(n, leader.n) >= {percent} * greatest(n, leader.n)")
-           .selectExpr("least(id, leader.id) AS a", "greatest(id, leader.id) AS b").distinct())
-
-    def bounded(frames):
-        for frame in frames:
-            bits = [np.frombuffer(b"".join(frame[c]), np.uint64).reshape(-1, BITS // 64) for c in ("x", "y")]
-            trees = [SignatureTree.__new__(SignatureTree) for _ in bits]
-            for tree, b, size, group in zip(trees, bits, (frame.n, frame.m), (0, 1)):
-                size = size.to_numpy()
-                tree.levels = [(b, size, size, size - np.bitwise_count(b).sum(1), np.full(len(b), group))]
-            at = np.arange(len(frame))
-            yield frame[trees[0].possible(trees[1], 0, at, at, percent)][["a", "b"]]
-
-    led = (led.join(reps.selectExpr("id AS a", "n", "bits AS x"), "a").join(reps.selectExpr("id AS b", "n AS m", "bits AS y"), "b")
-           .mapInPandas(bounded, "a long, b long"))
-    links = stage(exact_links(stage(led), docs, n, percent))
-    known = stage(connected_components(links))
-
-    cells = cells.join(known, F.col("id") == F.col("node"), "left").selectExpr("cell", "id", "coalesce(component, id) AS component")
-    mixed = cells.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = stage(cells.join(mixed.select("cell"), "cell").join(reps.select("id", "n", "bits"), "id"))
-    more = stage(exact_links(stage(tree_candidates(members, percent)), docs, n, percent))
-    groups = connected_components(links.union(more))
+    cells = stage(reps.select("id", F.posexplode("cells").alias("i", "value")).selectExpr(
+        "id", "i", "xxhash64(i, value) AS cell"))
+    links, groups = None, stage(reps.selectExpr("id AS node", "id AS component").limit(0))
+    for hashes in ROUNDS:
+        members = cells.where(F.col("i").isin(*hashes)).join(groups, F.col("id") == F.col("node"), "left").selectExpr(
+            "cell", "id", "coalesce(component, id) AS component")
+        mixed = members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = stage(members.join(mixed.where("low < high").select("cell"), "cell")
+                        .join(reps.select("id", "n", "bits"), "id"))
+        found = stage(join_cells(members, docs, n, percent, every_pair=hashes == ROUNDS[-1]))
+        links = found if links is None else links.union(found)
+        groups = stage(connected_components(links))
     return (signed.join(classes, "key", "left").join(groups, F.col("rep") == F.col("node"), "left")
             .selectExpr(f"id AS `{id_column}`", "n AS n_shingles", "coalesce(component, rep, id) AS component_id"))
 
