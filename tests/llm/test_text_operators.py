@@ -86,6 +86,16 @@ def test_bin_completion_finds_the_fewest_bins(histogram, bins):
     assert used == collections.Counter(histogram) and sum(t for _, t in patterns) == bins
 
 
+def test_very_many_short_pieces_are_packed():
+    histogram = {1: 5000, 2: 3000, 7: 40, 1000: 5, 1024: 2}
+    patterns = packing.complete_bins(histogram, 1024)
+    used = collections.Counter()
+    for pattern, times in patterns:
+        assert sum(pattern) <= 1024
+        used.update({x: n * times for x, n in collections.Counter(pattern).items()})
+    assert used == histogram and sum(t for _, t in patterns) == -(-sum(x * n for x, n in histogram.items()) // 1024)
+
+
 def brute_force_groups(n, percent):
     sets = {}
     for i, text in TEXTS.items():

@@ -32,22 +32,22 @@ def fillings(room: int, lengths: list[int], width: int) -> list[tuple[int, ...]]
     def extend(left, start, taken):
         nonlocal budget
         budget -= 1
-        i = start
-        while i < len(lengths) and lengths[i] > left:
-            i += 1
-        if i == len(lengths):
-            found.append((left, taken))
-            return
-        branches = 0
-        previous = None
-        while i < len(lengths) and branches < 3 and budget > 0:
-            if lengths[i] != previous:
+        i, branches, previous = start, 0, None
+        while i < len(lengths) and branches < 3 and budget > 0 and len(taken) < 12:
+            if lengths[i] <= left and lengths[i] != previous:
                 previous = lengths[i]
                 branches += 1
                 extend(left - lengths[i], i + 1, (*taken, lengths[i]))
-                if found and found[-1][0] == 0 and len(found) >= width:
+                if found[-1][0] == 0 and len(found) >= width:
                     return
             i += 1
+        if not branches:  # close with whatever still fits, the longest first
+            rest = []
+            for length in lengths[start:]:
+                if length <= left:
+                    rest.append(length)
+                    left -= length
+            found.append((left, (*taken, *rest)))
 
     extend(room, 0, ())
     found.sort(key=lambda f: (f[0], [-x for x in f[1]]))
