@@ -86,6 +86,13 @@ def test_bin_completion_finds_the_fewest_bins(histogram, bins):
     assert used == collections.Counter(histogram) and sum(t for _, t in patterns) == bins
 
 
+def test_bin_completion_searches_beyond_best_fit():
+    lengths = (7, 6, 6, 6, 5, 4, 3, 3, 2)  # the first filling found, 7+5+2, leads to four
+    patterns = packing.complete_bins(dict(collections.Counter(lengths)), 14)
+    assert sorted((x for p, times in patterns for x in p * times), reverse=True) == list(lengths)
+    assert all(sum(p) <= 14 for p, _ in patterns) and sum(t for _, t in patterns) == 3
+
+
 def test_very_many_short_pieces_are_packed():
     histogram = {1: 5000, 2: 3000, 7: 40, 1000: 5, 1024: 2}
     patterns = packing.complete_bins(histogram, 1024)

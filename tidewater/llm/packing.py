@@ -58,16 +58,22 @@ def complete_bins(histogram: dict[int, int], capacity: int, width: int = 4,
                   steps: int = 20_000) -> list[tuple[tuple[int, ...], int]]:
     """Patterns (piece lengths, times used) that pack all pieces into few bins.
 
-    Depth-first over fillings of the bin with the longest piece left. Filling best first makes
-    the first leaf a best-fit solution; later branches are cut when the waste so far already
-    rules out a better one. The search ends at the lower bound or after ``steps`` fillings."""
+    Depth-first over fillings of the bin with the longest piece left, each used as often as the
+    pieces allow, or once. Filling best first makes the first leaf a best-fit solution; later
+    branches are cut when the waste so far already rules out a better one. The search ends at the
+    lower bound or after ``steps`` fillings."""
     total = sum(length * n for length, n in histogram.items())
     bound = -(-total // capacity)
     best: list = []
     best_bins = None
-    stack = [(dict(histogram), None, 0, 0)]  # pieces left, pattern chain, bins, waste
+    stack = [(histogram, (), 0, None, 0, 0)]  # pieces, filling to use, times; chain, bins, waste so far
     while stack and (best_bins is None or (steps > 0 and best_bins > bound)):
-        left, chain, bins, waste = stack.pop()
+        left, filling, times, chain, bins, waste = stack.pop()
+        if times:
+            use = Counter(filling)
+            left = {x: n - times * use[x] for x, n in left.items() if n > times * use[x]}
+            chain, bins = (chain, filling, times), bins + times
+            waste += times * (capacity - sum(filling))
         if best_bins is not None and -(-(total + waste) // capacity) >= best_bins:
             continue
         if not left:
@@ -80,14 +86,11 @@ def complete_bins(histogram: dict[int, int], capacity: int, width: int = 4,
             n = left[length] - (length == longest)
             pool += [length] * min(n, room // length)
         branches = []
-        for filling in fillings(room, pool, width if best_bins is not None else 1):
+        for filling in fillings(room, pool, width):
             steps -= 1
-            use = Counter((longest, *filling))
-            times = min(left[x] // n for x, n in use.items())
-            rest = {x: n - times * use.get(x, 0) for x, n in left.items()}
-            spill = times * (capacity - longest - sum(filling))
-            branches.append(({x: n for x, n in rest.items() if n}, (chain, (longest, *filling), times),
-                             bins + times, waste + spill))
+            filling = (longest, *filling)
+            most = min(left[x] // n for x, n in Counter(filling).items())
+            branches += [(left, filling, times, chain, bins, waste) for times in sorted({most, 1}, reverse=True)]
         stack += reversed(branches)
     patterns = []
     while best:
