@@ -172,5 +172,12 @@ def test_license_notices_are_found(spark, empty):
     assert scan_licenses(empty, notice_templates(spark)).count() == 0
 
 
+def test_notices_shorter_than_a_shingle_are_found(spark):
+    texts = ["Copyright 2020 A. B. All rights reserved.", "all rights\nreserved", "All rights are reserved", "all rights", "reserved"]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), notice_templates(spark))
+    assert sorted((r.doc_id, r.license, r.first_word) for r in found.collect()) == [
+        (0, "All rights reserved", 4), (1, "All rights reserved", 0)]
+
+
 def test_vocabulary_is_not_part_of_the_library():
     assert os.path.isabs(default_vocabulary())

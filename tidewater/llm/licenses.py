@@ -1,6 +1,6 @@
 """Finds known license notices in documents: MinHash retrieval, then exact containment.
 
-Documents are read as five-word shingles. Shingles that no template holds cannot count towards
+Documents are read as five-word shingles, and as shorter ones where a template has fewer words. Shingles that no template holds cannot count towards
 containment, so they are dropped before windows are hashed. What remains of a window of text is
 then nearly the template itself, which gives MinHash bands a high collision probability even for
 one-line notices. Candidates are verified by the exact share of the template's shingles.
@@ -27,19 +27,27 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
+    ("All rights reserved", "All rights reserved"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 
 
-def shingle_rows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, pos, shingle): the hashed five-word shingles of column ``text`` and the word they
-    start at. Words are runs of letters and digits in lower case."""
+def shingle_rows(texts: DataFrame, key: str, widths: list[int]) -> DataFrame:
+    """(key, width, pos, shingle): the hashed shingles of column ``text``, of each of ``widths``
+    words, and the word they start at. Words are runs of letters and digits in lower case."""
     words = r"filter(split(lower(text), '[^\\p{L}\\p{N}]+'), w -> w != '')"
-    parts = ", ".join(f"words[i + {k}]" for k in range(SHINGLE_WORDS))
+    hashes = ", ".join(f"if(i + {w} > size(words), null, xxhash64({', '.join(f'get(words, i + {k})' for k in range(w))}))"
+                       for w in widths)
     # The outer transform names the words, so that they are split once and not once per shingle.
-    return texts.selectExpr(key, f"""posexplode(transform(array({words}), words -> if(
-        size(words) < {SHINGLE_WORDS}, array(),
-        transform(sequence(0, size(words) - {SHINGLE_WORDS}), i -> xxhash64({parts}))))[0]) AS (pos, shingle)""")
+    return texts.selectExpr(key, f"""posexplode(flatten(transform(array({words}), words ->
+        flatten(transform(words, (w, i) -> array({hashes})))))) AS (at, shingle)""").where("shingle IS NOT NULL").selectExpr(
+        key, f"array({', '.join(map(str, widths))})[at % {len(widths)}] AS width", f"at div {len(widths)} AS pos", "shingle")
+
+
+def template_shingles(templates: DataFrame) -> DataFrame:
+    """(template_id, width, pos, shingle) in five words, or all words of a shorter template."""
+    rows = shingle_rows(templates, "template_id", list(range(1, SHINGLE_WORDS + 1)))
+    return rows.withColumn("most", F.expr("max(width) OVER (PARTITION BY template_id)")).where("width = most").drop("most")
 
 
 def band_rows(windows: DataFrame, keys: list[str], bands: int, rows: int) -> DataFrame:
@@ -55,7 +63,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, containment: float = 0.
                   text_column: str = "text") -> DataFrame:
     """License notices in all documents, one row per document, template and place.
 
-    ``templates`` has ``template_id``, ``license`` and ``text`` of at least five words; it is a
+    ``templates`` has ``template_id``, ``license`` and ``text`` of at least one word; it is a
     lookup table that does not grow with the corpus. A window of text as long as the template
     matches if it holds at least ``containment`` of the template's distinct shingles. Windows
     overlap by half, so a notice lies whole in one of them. Bands of two minimum hashes miss a
@@ -64,28 +72,29 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, containment: float = 0.
     Returns the id, ``template_id``, ``license``, ``first_word`` (where the match begins),
     ``containment`` (0 to 1). Null, empty and shorter texts match nothing. Other columns are not
     read; a repeated id counts as one document; an empty input gives no rows."""
-    known = shingle_rows(templates, "template_id").select("template_id", "shingle").distinct()
-    lengths = (shingle_rows(templates, "template_id").groupBy("template_id")
+    known = template_shingles(templates).select("template_id", "shingle").distinct()
+    lengths = (template_shingles(templates).groupBy("template_id", "width")
                .agg(F.countDistinct("shingle").alias("n"), (F.max("pos") + 1).alias("span")))
+    widths = sorted(r.width for r in lengths.select("width").distinct().collect()) or [SHINGLE_WORDS]
     texts = spread(docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text"))
     hits = stager(docs.sparkSession, "licenses")(
-        shingle_rows(texts, "id").join(F.broadcast(known.select("shingle").distinct()), "shingle", "left_semi"))
+        shingle_rows(texts, "id", widths).join(F.broadcast(known.select("shingle").distinct()), "shingle", "left_semi"))
     # Windows come in the templates' sizes, rounded up to powers of two.
     size = "cast(pow(2, ceil(log2(span)) + 1) AS int)"
     sizes = lengths.agg(F.expr(f"collect_set({size})")).scalar()
     windows = (hits.withColumn("size", F.explode(sizes))
-               .selectExpr("id", "size", "pos", "shingle",
+               .selectExpr("id", "width", "size", "pos", "shingle",
                            "explode(array(pos div (size div 2), pos div (size div 2) - 1)) AS window"))
-    retrieved = (band_rows(windows, ["id", "size", "window"], bands, rows)
+    retrieved = (band_rows(windows, ["id", "width", "size", "window"], bands, rows)
                  .join(F.broadcast(band_rows(known.join(lengths, "template_id").selectExpr(
-                     "template_id", "shingle", f"{size} AS size"), ["template_id", "size"], bands, rows)),
-                     ["size", "band", "signature"])
-                 .select("id", "size", "window", "template_id").distinct())
-    found = (windows.join(retrieved, ["id", "size", "window"])
+                     "template_id", "width", "shingle", f"{size} AS size"), ["template_id", "width", "size"], bands, rows)),
+                     ["width", "size", "band", "signature"])
+                 .select("id", "width", "size", "window", "template_id").distinct())
+    found = (windows.join(retrieved, ["id", "width", "size", "window"])
              .join(F.broadcast(known), ["template_id", "shingle"])
              .groupBy("id", "template_id", "window")
              .agg(F.countDistinct("shingle").alias("held"), F.min("pos").alias("first_word"))
-             .join(F.broadcast(lengths), "template_id").where(F.col("held") >= F.lit(containment) * F.col("n")))
+             .join(F.broadcast(lengths.drop("width")), "template_id").where(F.col("held") >= F.lit(containment) * F.col("n")))
     return (found.groupBy("id", "template_id", "first_word")
             .agg(F.max(F.col("held") / F.col("n")).alias("containment"))
             .join(F.broadcast(templates.select("template_id", "license")), "template_id")
