@@ -179,5 +179,14 @@ def test_notices_shorter_than_a_shingle_are_found(spark):
         (0, "All rights reserved", 4), (1, "All rights reserved", 0)]
 
 
+def test_every_notice_of_a_list_is_found(spark):
+    templates = notice_templates(spark)
+    notices = {r.license: r.text for r in templates.collect()}
+    names = ["BSD", "CC-BY-4.0", "GPL-3.0", "MIT", "GPL", "MPL-2.0"]
+    texts = [(i, "word " * i + ". ".join(notices[name] for name in names)) for i in (8, 24)]
+    found = scan_licenses(spark.createDataFrame(texts, "doc_id long, text string"), templates)
+    assert {(r.doc_id, r.license) for r in found.collect()} == {(i, name) for i, _ in texts for name in names}
+
+
 def test_vocabulary_is_not_part_of_the_library():
     assert os.path.isabs(default_vocabulary())

@@ -2,10 +2,12 @@
 
 Documents are read as five-word shingles, and as shorter ones where a template has fewer words. Shingles that no template holds cannot count towards
 containment, so they are dropped before windows are hashed. What remains of a window of text is
-then nearly the template itself, which gives MinHash bands a high collision probability even for
-one-line notices. Candidates are verified by the exact share of the template's shingles.
+the notice and whatever other notices stand beside it. There are enough MinHash bands to retrieve
+a template even from a window full of other notices. Candidates are verified by the exact share of the template's shingles.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,24 +52,23 @@ def template_shingles(templates: DataFrame) -> DataFrame:
     return rows.withColumn("most", F.expr("max(width) OVER (PARTITION BY template_id)")).where("width = most").drop("most")
 
 
-def band_rows(windows: DataFrame, keys: list[str], bands: int, rows: int) -> DataFrame:
-    """(keys, band, signature): ``bands`` hashes, each of ``rows`` minimum hashes of the shingles
-    grouped by ``keys``."""
-    minima = [F.min(F.xxhash64(F.lit(i), "shingle")).alias(f"m{i}") for i in range(bands * rows)]
-    signatures = F.array(*[F.xxhash64(*[f"m{b * rows + r}" for r in range(rows)]) for b in range(bands)])
+def band_rows(windows: DataFrame, keys: list[str], bands: int) -> DataFrame:
+    """(keys, band, signature): ``bands`` minimum hashes of the shingles grouped by ``keys``."""
+    minima = [F.min(F.xxhash64(F.lit(i), "shingle")).alias(f"m{i}") for i in range(bands)]
+    signatures = F.array(*[f"m{i}" for i in range(bands)])
     return windows.groupBy(*keys).agg(*minima).select(*keys, F.posexplode(signatures).alias("band", "signature"))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, containment: float = 0.8,
-                  bands: int = 20, rows: int = 2, id_column: str = "doc_id",
+                  miss: float = 1e-6, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """License notices in all documents, one row per document, template and place.
 
     ``templates`` has ``template_id``, ``license`` and ``text`` of at least one word; it is a
     lookup table that does not grow with the corpus. A window of text as long as the template
     matches if it holds at least ``containment`` of the template's distinct shingles. Windows
-    overlap by half, so a notice lies whole in one of them. Bands of two minimum hashes miss a
-    window with a similarity of 0.8 to its template once in 700 million times.
+    overlap by half, so a notice lies whole in one of them. There are as many bands as it takes to
+    miss such a window with a chance of at most ``miss``, even if other notices fill the rest of it.
 
     Returns the id, ``template_id``, ``license``, ``first_word`` (where the match begins),
     ``containment`` (0 to 1). Null, empty and shorter texts match nothing. Other columns are not
@@ -75,19 +76,23 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, containment: float = 0.
     known = template_shingles(templates).select("template_id", "shingle").distinct()
     lengths = (template_shingles(templates).groupBy("template_id", "width")
                .agg(F.countDistinct("shingle").alias("n"), (F.max("pos") + 1).alias("span")))
-    widths = sorted(r.width for r in lengths.select("width").distinct().collect()) or [SHINGLE_WORDS]
+    # Windows come in the templates' sizes, rounded up to powers of two.
+    size = "cast(pow(2, ceil(log2(span)) + 1) AS int)"
+    limits = lengths.groupBy("width").agg(F.min(F.expr(
+        f"{containment} * n / ({size} + {1 - containment} * n)")).alias("similarity")).collect()
+    widths = sorted(r.width for r in limits) or [SHINGLE_WORDS]
+    least = min((r.similarity for r in limits), default=1)
+    bands = math.ceil(math.log(miss) / math.log1p(-least)) if least < 1 else 1
     texts = spread(docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text"))
     hits = stager(docs.sparkSession, "licenses")(
         shingle_rows(texts, "id", widths).join(F.broadcast(known.select("shingle").distinct()), "shingle", "left_semi"))
-    # Windows come in the templates' sizes, rounded up to powers of two.
-    size = "cast(pow(2, ceil(log2(span)) + 1) AS int)"
     sizes = lengths.agg(F.expr(f"collect_set({size})")).scalar()
     windows = (hits.withColumn("size", F.explode(sizes))
                .selectExpr("id", "width", "size", "pos", "shingle",
                            "explode(array(pos div (size div 2), pos div (size div 2) - 1)) AS window"))
-    retrieved = (band_rows(windows, ["id", "width", "size", "window"], bands, rows)
+    retrieved = (band_rows(windows, ["id", "width", "size", "window"], bands)
                  .join(F.broadcast(band_rows(known.join(lengths, "template_id").selectExpr(
-                     "template_id", "width", "shingle", f"{size} AS size"), ["template_id", "width", "size"], bands, rows)),
+                     "template_id", "width", "shingle", f"{size} AS size"), ["template_id", "width", "size"], bands)),
                      ["width", "size", "band", "signature"])
                  .select("id", "width", "size", "window", "template_id").distinct())
     found = (windows.join(retrieved, ["id", "width", "size", "window"])
