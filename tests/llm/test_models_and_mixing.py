@@ -30,6 +30,16 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, *train_centroids(nothing)).collect()} == {"und"}
 
 
+def test_texts_in_an_untrained_language_are_rejected(spark):
+    rng = random.Random(6)
+    known = [(i, words(rng, rng.randint(20, 80), "ab"[i % 2]), "ab"[i % 2]) for i in range(120)]
+    other = ["".join(rng.choices("kzyx vbpd", k=300)) for _ in range(20)]  # an invented third language
+    model = train_centroids(spark.createDataFrame(known[:80], "doc_id long, text string, lang string"))
+    rows = known[80:] + [(200 + i, text, None) for i, text in enumerate(other)]
+    got = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), *model).collect()
+    assert {r.doc_id for r in got if r.rejected} == set(range(200, 220))
+
+
 def test_quality_rules_separate_held_out_texts(spark):
     rng = random.Random(4)
     good = [words(rng, rng.randint(20, 80)) for _ in range(100)]

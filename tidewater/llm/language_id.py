@@ -3,7 +3,8 @@
 Texts become TF-IDF vectors of hashed byte 1- to 3-grams. Each language is described by several
 centroids, found by clustering its training texts, because a language has more than one kind of
 text. A document takes the language of the nearest centroid by cosine, unless even that one is
-farther away than nearly all training texts of the language are from theirs.
+farther away than nearly all texts of the language are that the centroids were not fitted on. Where
+texts of other languages are farther away still, the limit lies halfway between the two.
 """
 
 import numpy as np
@@ -17,6 +18,7 @@ from .bytescan import text_blocks
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
+FOLDS = 4
 
 
 def gram_counts(texts: pa.Array):
@@ -47,7 +49,9 @@ def normalised(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
-    """Unit centroids of at most ``k`` clusters, by spherical k-means from spread-out starts."""
+    """Unit centroids of at most ``k`` clusters, by spherical k-means from spread-out starts.
+    Clusters of fewer than one text in fifty are left out: they hold oddities, such as texts partly
+    in another language, and would draw that language in."""
     centroids = [vectors.mean(0)]
     nearest = vectors @ centroids[0]
     for _ in range(k - 1):
@@ -58,14 +62,18 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
         owner = (vectors @ centroids.T).argmax(1)
         sums = np.stack([vectors[owner == i].sum(0) for i in np.unique(owner)])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centroids
+    sizes = np.bincount((vectors @ centroids.T).argmax(1), minlength=len(centroids))
+    return centroids[sizes >= min(len(vectors) / 50, sizes.max())]
 
 
 def train_centroids(docs: DataFrame, sample: int = 1000, clusters: int = 4) -> tuple[np.ndarray, pd.DataFrame]:
     """(IDF weights, table of language, centroid and floor) from ``text`` and ``lang`` of docs.
 
-    Fits on about ``sample`` random documents of each language, or all if there are fewer. The
-    floor is the cosine that all but one in a hundred of them exceed."""
+    Fits on about ``sample`` random documents of each language, or all if there are fewer. Texts
+    under the floor are too far from a language to be in it. It is the cosine that all but one in a
+    hundred of its texts exceed when they are held out of the fit, or, if that is lower, the middle
+    between this cosine and the one that only one in a hundred texts of other languages exceeds, of
+    those that would take this language if theirs were unknown."""
     sizes = docs.groupBy("lang").agg(F.count("*").alias("n"))
     chosen = (docs.join(F.broadcast(sizes), "lang")
               .where(f"pmod(xxhash64(text, 7), 1000000) < 1000000D * {sample} / n").select("lang", "text"))
@@ -86,20 +94,38 @@ def train_centroids(docs: DataFrame, sample: int = 1000, clusters: int = 4) -> t
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         vectors = normalised(np.concatenate([c for _, c in gram_counts(pa.array(group.text))]), weights)
         centroids = cluster(vectors, min(clusters, len(vectors)))
-        floor = np.quantile((vectors @ centroids.T).max(1), 0.01)
+        fold, near = np.arange(len(vectors)) % FOLDS, (vectors @ centroids.T).max(1)
+        for i in range(FOLDS if len(vectors) > 1 else 0):
+            rest = vectors[fold != i]
+            near[fold == i] = (vectors[fold == i] @ cluster(rest, min(clusters, len(rest))).T).max(1)
+        floor = np.quantile(near, 0.01)
         return pd.DataFrame({"lang": group.lang.iloc[0], "centroid": list(centroids), "floor": floor})
 
-    fitted = chosen.groupBy("lang").applyInPandas(fit, "lang string, centroid array<double>, floor double")
-    return weights, fitted.toPandas()
+    fitted = chosen.groupBy("lang").applyInPandas(fit, "lang string, centroid array<double>, floor double").toPandas()
+    names, owner = np.unique(fitted.lang, return_inverse=True)
+    matrix = np.stack(fitted.centroid.to_numpy()).T
+
+    def compare(batches):
+        for batch in batches:
+            own = np.searchsorted(names, np.array(batch.column(0).to_pylist(), object))
+            for first, counts in gram_counts(batch.column(1)):
+                cosines = normalised(counts, weights) @ matrix
+                cosines[own[first:first + len(counts), None] == owner] = -1
+                yield pa.RecordBatch.from_arrays([pa.array(names[owner[cosines.argmax(1)]].tolist(), pa.string()),
+                                                  pa.array(cosines.max(1))], names=["lang", "near"])
+
+    foreign = chosen.mapInArrow(compare, "lang string, near double").where("near >= 0")
+    reach = dict(foreign.groupBy("lang").agg(F.expr("percentile(near, 0.99)")).collect())
+    middle = (fitted.floor + fitted.lang.map(reach).astype(float)) / 2
+    return weights, fitted.assign(floor=np.fmin(fitted.floor, middle))
 
 
-def identify_languages(docs: DataFrame, weights: np.ndarray, centroids: pd.DataFrame, tolerance: float = 0.25,
+def identify_languages(docs: DataFrame, weights: np.ndarray, centroids: pd.DataFrame,
                        text_column: str = "text") -> DataFrame:
     """Adds ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to all documents, from whole texts.
 
     A text that is null or has no letter is ``und`` with score 0, and rejected. So is, with the
-    language it is nearest to, a text whose cosine is under ``tolerance`` times the language's
-    floor. Input columns of these names are replaced; an empty input gives no rows; without any
+    language it is nearest to, a text whose cosine is under the language's floor. Input columns of these names are replaced; an empty input gives no rows; without any
     trained language all texts are ``und``."""
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
     names = np.array([*centroids.lang.unique(), UNKNOWN])
@@ -119,7 +145,7 @@ def identify_languages(docs: DataFrame, weights: np.ndarray, centroids: pd.DataF
                 score[rows] = 1 / np.exp(20 * (by_name - by_name.max(1, keepdims=True))).sum(1)
             none = ~batch.column("_letters").to_numpy(zero_copy_only=False)
             best[none], score[none] = len(names) - 1, 0
-            rejected = (best == len(names) - 1) | (near < tolerance * floors[best])
+            rejected = (best == len(names) - 1) | (near < floors[best])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(names[best].tolist(), pa.string()), pa.array(score),
                  pa.array(rejected)], names=[*kept, "lang_pred", "score", "rejected"])
