@@ -4,7 +4,9 @@ Every stage takes the documents its predecessor kept and returns documents with
 except the last, which returns the pieces of the packed sequences.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm.language_id import identify_languages, train_centroids
 from tidewater.llm.mixing import mix_sources
@@ -42,8 +44,13 @@ def order_by_source_weights(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the documents' token ids into training sequences."""
-    return pack_documents(docs, default_vocabulary(), with_ids=True)
+    """Packs the documents' token ids into training sequences, which follow the order of the rows."""
+    row = F.monotonically_increasing_id()
+    try:  # Spark reads large files first, so written rows are in order only by file and block.
+        placed = docs.withColumn("_place", F.struct(F.input_file_name(), F.input_file_block_start(), row))
+    except AnalysisException:  # not read from one folder, but computed: partitions are in order
+        placed = docs.withColumn("_place", row)
+    return pack_documents(placed, default_vocabulary(), with_ids=True, order_column="_place")
 
 
 STAGES = [

@@ -92,6 +92,15 @@ def test_sources_stay_within_a_block_of_their_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_sequences_follow_the_order_of_written_rows(spark, scratch):
+    rows = [(i, "the " * (600 + i * 7 % 40 * 10)) for i in range(40)]  # one document to a sequence
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(5, "doc_id").sortWithinPartitions(
+        "doc_id").write.parquet(f"{scratch}/docs")
+    got = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{scratch}/docs"), "").collect()
+    assert [r.doc_id for r in sorted(got, key=lambda r: r.sequence_id)] == list(range(40))
+    assert sorted(r.sequence_id for r in got) == list(range(40))
+
+
 def test_pipeline_keeps_clean_documents(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     for name, step in corpus_pipeline.STAGES:

@@ -115,18 +115,20 @@ def slot_table(patterns: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
 
 
 def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: int,
-                  id_column: str, text_column: str, with_ids: bool) -> DataFrame:
-    """Tokenises documents and cuts those over the capacity; every piece knows its task and its
-    rank among the task's pieces of the same length."""
+                  id_column: str, text_column: str, with_ids: bool,
+                  order_column: str | None = None) -> DataFrame:
+    """Tokenises documents and cuts those over the capacity; every piece knows its task, its turn in
+    the task and its rank among the task's pieces of the same length. With ``order_column`` tasks
+    and turns follow that column."""
     sent = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     kind = docs.schema[id_column].dataType.simpleString()
     schema = (f"`{id_column}` {kind}, piece int, start long, length long, ids_crc32 long, "
-              "task int, rank long" + ", ids array<int>" * with_ids)
+              "task int, rank long, turn long" + ", ids array<int>" * with_ids)
 
     def cut(batches):
         from pyspark import TaskContext
 
-        encoder, seen = build_encoder(sent.value), np.zeros(capacity + 1, np.int64)
+        encoder, seen, turn = build_encoder(sent.value), np.zeros(capacity + 1, np.int64), 0
         task = TaskContext.get().partitionId()
         for batch in batches:
             rows, keep = [], []
@@ -135,7 +137,8 @@ def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int, end_id:
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
-                    rows.append((i, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), task, seen[b - a]))
+                    rows.append((i, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), task, seen[b - a], turn))
+                    turn += 1
                     seen[b - a] += 1
                     if with_ids:
                         keep.append(ids[a:b].astype(np.int32))
@@ -144,20 +147,33 @@ def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int, end_id:
             owner, piece, *others = map(np.array, zip(*rows))
             arrays = [batch.column(0).take(pa.array(owner)), pa.array(piece, pa.int32()),
                       *(pa.array(x, pa.int64()) for x in others[:3]), pa.array(others[3], pa.int32()),
-                      pa.array(others[4], pa.int64())]
-            names = [id_column, "piece", "start", "length", "ids_crc32", "task", "rank"]
+                      *(pa.array(x, pa.int64()) for x in others[4:])]
+            names = [id_column, "piece", "start", "length", "ids_crc32", "task", "rank", "turn"]
             if with_ids:
                 arrays.append(pa.array(keep, pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    rows = docs.selectExpr(f"`{id_column}`", f"`{text_column}`")
-    return spread(rows).mapInArrow(cut, schema)
+    columns = [F.col(f"`{id_column}`"), F.col(f"`{text_column}`")]
+    if order_column is None:
+        return spread(docs.select(*columns)).mapInArrow(cut, schema)
+    spark = docs.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = docs.select(*columns, F.col(f"`{order_column}`").alias("_order"))
+    return rows.repartitionByRange(tasks, "_order").sortWithinPartitions("_order").drop("_order").mapInArrow(cut, schema)
+
+
+def number_in_order(heads: DataFrame) -> DataFrame:
+    """(sequence_id, number): sequences numbered by the task and turn of their first pieces."""
+    before = heads.groupBy("task").agg(F.count("*").alias("n")).selectExpr(
+        "task", "sum(n) OVER (ORDER BY task ROWS UNBOUNDED PRECEDING) - n AS before")
+    turns = heads.selectExpr("sequence_id", "task", "row_number() OVER (PARTITION BY task ORDER BY turn) - 1 AS nth")
+    return turns.join(F.broadcast(before), "task").selectExpr("sequence_id", "before + nth AS number")
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, end_id: int = 2,
                    id_column: str = "doc_id", text_column: str = "text",
-                   with_ids: bool = False) -> DataFrame:
+                   with_ids: bool = False, order_column: str | None = None) -> DataFrame:
     """Packs all documents into few sequences of at most ``capacity`` tokens.
 
     A document is its token ids and then ``end_id``; a null or empty text is ``end_id`` alone.
@@ -165,10 +181,12 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024,
     shorter. Returns per piece: the id, ``piece``, ``start`` (ids of the document before it),
     ``length``, ``ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers),
     ``sequence_id`` and ``offset``, and with ``with_ids`` the ids. Each sequence is filled from
-    offset 0 without gaps. Rows with equal ids are packed one by one; other columns are not
+    offset 0 without gaps. With ``order_column`` pieces of equal length are used in the order of
+    that column, and sequences are numbered by the place of their longest piece in it. Rows with equal ids are packed one by one; other columns are not
     read; an empty input gives no rows."""
     stage = stager(docs.sparkSession, "packing")
-    pieces = stage(cut_documents(docs, vocabulary_path, capacity, end_id, id_column, text_column, with_ids))
+    pieces = stage(cut_documents(docs, vocabulary_path, capacity, end_id, id_column, text_column, with_ids,
+                                 order_column))
     counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     histogram = {r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("n")).collect()}
     slots = slot_table(complete_bins(histogram, capacity))
@@ -179,6 +197,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024,
         table = {c: slots[c].to_numpy() for c in slots}
         keys = table["length"] << 44 | table["first_rank"]
         for batch in batches:
+            kept = [c for c in batch.schema.names if c != "rank"]
             length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
             at = np.searchsorted(keys, length << 44 | rank, side="right") - 1
             turn, nth = np.divmod(rank - table["first_rank"][at], table["per_bin"][at])
@@ -186,11 +205,17 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024,
                 [*(batch.column(c) for c in kept), pa.array(table["first_bin"][at] + turn),
                  pa.array(table["place"][at] + nth * length)], names=[*kept, "sequence_id", "offset"])
 
-    kept = pieces.drop("task", "rank").columns
-    schema = pieces.select(*kept).schema.add("sequence_id", "long").add("offset", "long")
+    def placed(names):
+        schema = pieces.select(*names).schema.add("sequence_id", "long").add("offset", "long")
+        ranked = pieces.join(firsts, ["length", "task"]).select(*names, (F.col("rank") + F.col("before")).alias("rank"))
+        return ranked.mapInArrow(place, schema)
+
+    rows = placed(pieces.drop("task", "rank", "turn").columns)
+    if order_column is not None:
+        numbers = number_in_order(placed(["length", "task", "turn"]).where("offset = 0"))
+        rows = rows.join(numbers, "sequence_id").drop("sequence_id").withColumnRenamed("number", "sequence_id")
     columns = [id_column, "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    return (pieces.join(firsts, ["length", "task"]).select(*kept, (F.col("rank") + F.col("before")).alias("rank"))
-            .mapInArrow(place, schema).select(*columns, *["ids"] * with_ids))
+    return rows.select(*columns, *["ids"] * with_ids)
 
 
 def packed_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
