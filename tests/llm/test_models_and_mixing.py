@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import SCHEMA, documents, words
 from tidewater.llm import embedding_dedup
@@ -45,10 +47,10 @@ def test_quality_rules_separate_held_out_texts(spark):
     good = [words(rng, rng.randint(20, 80)) for _ in range(100)]
     bad = [w.upper().replace(" ", "!! ") for w in good]
     rows = [(i, t) for i, t in enumerate([*good, *bad, None, ""])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS digits", "2 AS score")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS digits", "2 AS score", "3 AS n")
     labels = spark.createDataFrame([(i, int(i < 100)) for i in range(200) if i % 4] + [(0, None)], "doc_id long, quality int")
     got = {r.doc_id: r for r in score_quality(docs, labels).collect()}
-    assert len(got) == 202 and all(0 <= r.score <= 1 for r in got.values())
+    assert len(got) == 202 and all(0 <= r.score <= 1 and (r.digits, r.n) == (1, 3) for r in got.values())
     assert all(got[i].predicted == int(i < 100) for i in range(0, 200, 4))
     alone = score_quality(docs, labels.where("quality = 1")).select("score").distinct().collect()
     assert len(alone) == 1 and score_quality(docs.limit(0), labels).count() == 0
@@ -92,6 +94,21 @@ def test_sources_stay_within_a_block_of_their_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_source_without_quota_is_an_error(spark):
+    docs = spark.createDataFrame([(1, "a", "x"), (2, None, "x")], "doc_id long, source string, text string")
+    with pytest.raises(ValueError, match="None"):
+        mix_sources(docs, spark.createDataFrame([("a", 1)], "source string, quota long"))
+
+
+def test_long_and_repeated_training_texts(spark):
+    rng = random.Random(7)
+    rows = [(words(rng, 60, "ab"[i % 2]), "ab"[i % 2]) for i in range(80)]
+    rows += [(words(rng, 50_000, "a"), "a")] + [(rows[1][0], "b")] * 500
+    model = train_centroids(spark.createDataFrame(rows, "text string, lang string"))
+    docs = spark.createDataFrame(rows[:80], "text string, lang string")
+    assert all(r.lang == r.lang_pred for r in identify_languages(docs, *model).collect())
+
+
 def test_sequences_follow_the_order_of_written_rows(spark, scratch):
     rows = [(i, "the " * (600 + i * 7 % 40 * 10)) for i in range(40)]  # one document to a sequence
     spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(5, "doc_id").sortWithinPartitions(
@@ -112,6 +129,24 @@ def test_pipeline_keeps_clean_documents(spark):
     assert not kept & {3 * i + 2 for i in range(10, 20, 2)} and not kept & {1000, 1001, 1002, 1004}
 
 
+def test_pipeline_keeps_columns_named_like_its_own(spark):
+    names = ["id", "n", "slot", "block", "place", "n_bytes", "n_spans", "kept_sha256", "score", "rejected", "digits"]
+    docs = spark.createDataFrame(documents(30), SCHEMA).withColumns({c: F.concat(F.lit(c), "doc_id") for c in names})
+    for _, step in corpus_pipeline.STAGES[:-1]:
+        docs = step(spark, docs, "").cache()
+    rows = docs.collect()
+    assert len(rows) >= 30 and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").select("doc_id").distinct().count() == len(rows)
+
+
+def test_a_far_text_stays_in_the_language_it_was_given(spark):
+    rng = random.Random(9)
+    rows = [(i, words(rng, 60, "ab"[i % 2]), "ab"[i % 2], "s", 0) for i in range(100)]
+    rows += [(200, "thaing 9", "a", "s", 0), (201, "zzyzx kvpd " * 30, None, "s", 0), (202, None, "a", "s", 0)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r.doc_id for r in kept} == {*range(100), 200}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]])
 def test_pipeline_takes_empty_corpora(spark, rows):
     docs = spark.createDataFrame(rows, EMPTY)

@@ -14,7 +14,7 @@ from tests.llm.corpus import SCHEMA, documents
 from tidewater.llm import ngram_join, packing, repeated_text, token_counts
 from tidewater.llm.fingerprints import fingerprint_documents
 from tidewater.llm.licenses import notice_templates, scan_licenses
-from tidewater.llm.tokenizer import default_vocabulary
+from tidewater.llm.tokenizer import build_encoder, default_vocabulary, encode, read_vocabulary
 
 ROWS = documents()
 TEXTS = {r[0]: r[1] or "" for r in ROWS}
@@ -51,6 +51,17 @@ def test_pieces_are_found_across_chunks():
     assert all((token_counts.piece_starts(kinds, step, emit, chunk=n) == whole).all() for n in (1, 2, 3, 7, 64))
 
 
+def test_very_long_blanks_are_tokenised(spark):
+    texts = ["a" + blank * 1_100_000 + end for blank, end in ((" ", "b"), ("\n", ""), (" ", "\nb"))]
+    library = tokenizers.Tokenizer.from_file(default_vocabulary())
+    ids = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = token_counts.count_tokens(docs, default_vocabulary()).collect()
+    assert {r.doc_id: r.n_tokens for r in counts} == {i: len(x) for i, x in enumerate(ids)}
+    encoder = build_encoder(read_vocabulary(default_vocabulary()))
+    assert [encode(encoder, t) for t in texts] == ids
+
+
 def test_packed_sequences_hold_every_token_once(docs, empty, encoded):
     got = packing.pack_documents(docs, default_vocabulary(), capacity=64, with_ids=True).collect()
     back, sequences = collections.defaultdict(list), collections.defaultdict(list)

@@ -23,7 +23,7 @@ def mix(values):
     return values
 
 
-def text_blocks(texts, block_bytes=BLOCK_BYTES):
+def text_blocks(texts, block_bytes=BLOCK_BYTES, block_rows=1 << 30):
     """Yields (first row, byte array, text starts with a final end) per block of rows.
     Null texts count as empty; a text longer than a block gets a block of its own."""
     if isinstance(texts, pa.ChunkedArray):
@@ -37,7 +37,7 @@ def text_blocks(texts, block_bytes=BLOCK_BYTES):
     first = 0
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1
-        last = min(n, max(last, first + 1))
+        last = min(n, first + block_rows, max(last, first + 1))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 

@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sinks.workspace import stager
 from ..sources.tables import read_table, spread
 from .bytescan import text_blocks
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
 FOLDS = 4
+BLOCK_ROWS = 256  # texts counted at once, as each takes DIMENSIONS numbers
 
 
 def gram_counts(texts: pa.Array):
@@ -28,7 +30,7 @@ def gram_counts(texts: pa.Array):
     fold = np.arange(256, dtype=np.uint32)
     fold[65:91] += 32
     fold[[b for b in range(128) if not chr(b).isalpha()]] = 32
-    for first, data, starts in text_blocks(texts):
+    for first, data, starts in text_blocks(texts, block_rows=BLOCK_ROWS):
         rows = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
         counts = np.zeros((len(starts) - 1) * DIMENSIONS)
         codes = fold[data]
@@ -40,11 +42,11 @@ def gram_counts(texts: pa.Array):
             inside = rows[:len(gram)] == rows[n:]
             at = rows[:len(gram)] * DIMENSIONS + buckets
             counts += np.bincount(at[inside], minlength=len(counts))
-        yield first, counts.reshape(-1, DIMENSIONS)
+        yield first, counts.astype(np.float32).reshape(-1, DIMENSIONS)
 
 
 def normalised(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    vectors = np.log1p(counts) * weights
+    vectors = np.log1p(counts) * weights.astype(np.float32)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
@@ -74,16 +76,29 @@ def train_centroids(docs: DataFrame, sample: int = 1000, clusters: int = 4) -> t
     hundred of its texts exceed when they are held out of the fit, or, if that is lower, the middle
     between this cosine and the one that only one in a hundred texts of other languages exceeds, of
     those that would take this language if theirs were unknown."""
-    sizes = docs.groupBy("lang").agg(F.count("*").alias("n"))
-    chosen = (docs.join(F.broadcast(sizes), "lang")
-              .where(f"pmod(xxhash64(text, 7), 1000000) < 1000000D * {sample} / n").select("lang", "text"))
+    docs = docs.select("lang", "text", F.xxhash64("text").alias("h"))
+    sizes = docs.groupBy("lang").agg(F.approx_count_distinct("h").alias("n"))
+    texts = (docs.join(F.broadcast(sizes), "lang").where(f"pmod(h, 1000000) < 1000000D * {sample} / n")
+             .dropDuplicates(["lang", "h"]).select("lang", "text"))
+
+    def count(batches):
+        for batch in batches:
+            for first, counts in gram_counts(batch.column(1)):
+                flat = pa.array(counts.ravel())
+                rows = pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * DIMENSIONS, flat)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(counts)), rows], names=["lang", "counts"])
+
+    # Texts are counted where they lie, so that however long they are, each takes the same room.
+    chosen = stager(docs.sparkSession, "languages")(texts.mapInArrow(count, "lang string, counts array<float>"))
+
+    def matrix_of(column):
+        return column.flatten().to_numpy().reshape(-1, DIMENSIONS)
 
     def frequencies(batches):
         total, n = np.zeros(DIMENSIONS), 0
         for batch in batches:
-            for _, counts in gram_counts(batch.column(1)):
-                total += (counts > 0).sum(0)
-                n += len(counts)
+            total += (matrix_of(batch.column(1)) > 0).sum(0)
+            n += batch.num_rows
         yield pa.RecordBatch.from_pydict({"n": [n], "total": [total.tolist()]})
 
     parts = chosen.mapInArrow(frequencies, "n long, total array<double>").where("n > 0").coalesce(8).toPandas()
@@ -92,7 +107,7 @@ def train_centroids(docs: DataFrame, sample: int = 1000, clusters: int = 4) -> t
     weights = np.log((1 + parts.n.sum()) / (1 + np.stack(parts.total.to_numpy()).sum(0))) + 0.1
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        vectors = normalised(np.concatenate([c for _, c in gram_counts(pa.array(group.text))]), weights)
+        vectors = normalised(np.stack(group.counts.to_numpy()), weights)
         centroids = cluster(vectors, min(clusters, len(vectors)))
         fold, near = np.arange(len(vectors)) % FOLDS, (vectors @ centroids.T).max(1)
         for i in range(FOLDS if len(vectors) > 1 else 0):
@@ -108,11 +123,10 @@ def train_centroids(docs: DataFrame, sample: int = 1000, clusters: int = 4) -> t
     def compare(batches):
         for batch in batches:
             own = np.searchsorted(names, np.array(batch.column(0).to_pylist(), object))
-            for first, counts in gram_counts(batch.column(1)):
-                cosines = normalised(counts, weights) @ matrix
-                cosines[own[first:first + len(counts), None] == owner] = -1
-                yield pa.RecordBatch.from_arrays([pa.array(names[owner[cosines.argmax(1)]].tolist(), pa.string()),
-                                                  pa.array(cosines.max(1))], names=["lang", "near"])
+            cosines = normalised(matrix_of(batch.column(1)), weights) @ matrix
+            cosines[own[:, None] == owner] = -1
+            yield pa.RecordBatch.from_arrays([pa.array(names[owner[cosines.argmax(1)]].tolist(), pa.string()),
+                                              pa.array(cosines.max(1))], names=["lang", "near"])
 
     foreign = chosen.mapInArrow(compare, "lang string, near double").where("near >= 0")
     reach = dict(foreign.groupBy("lang").agg(F.expr("percentile(near, 0.99)")).collect())
@@ -125,8 +139,9 @@ def identify_languages(docs: DataFrame, weights: np.ndarray, centroids: pd.DataF
     """Adds ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to all documents, from whole texts.
 
     A text that is null or has no letter is ``und`` with score 0, and rejected. So is, with the
-    language it is nearest to, a text whose cosine is under the language's floor. Input columns of these names are replaced; an empty input gives no rows; without any
-    trained language all texts are ``und``."""
+    language it is nearest to, a text whose cosine is under the language's floor. Input columns of
+    these names are replaced; an empty input gives no rows; without any trained language all texts
+    are ``und``."""
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
     names = np.array([*centroids.lang.unique(), UNKNOWN])
     matrix = np.stack(centroids.centroid.to_numpy()).T if len(centroids) else np.zeros((DIMENSIONS, 0))
@@ -137,7 +152,7 @@ def identify_languages(docs: DataFrame, weights: np.ndarray, centroids: pd.DataF
         for batch in batches:
             best = np.full(batch.num_rows, len(names) - 1)
             score, near = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
-            for first, counts in gram_counts(batch.column("_text")) if len(names) > 1 else ():
+            for first, counts in gram_counts(batch.column(sent)) if len(names) > 1 else ():
                 cosines = normalised(counts, weights) @ matrix
                 by_name = np.stack([cosines[:, owner == i].max(1) for i in range(len(names) - 1)], 1)
                 rows = slice(first, first + len(counts))
@@ -152,7 +167,9 @@ def identify_languages(docs: DataFrame, weights: np.ndarray, centroids: pd.DataF
 
     schema = docs.select(*kept).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "rejected": F.lit(True)}).schema
     has_letter = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*kept, F.col(text_column).alias("_text"), has_letter.alias("_letters"))
+    # The text goes to Python once, under its own name if it is returned.
+    sent = text_column if text_column in kept else "_text"
+    rows = docs.select(*kept, *[F.col(text_column).alias("_text")] * (sent == "_text"), has_letter.alias("_letters"))
     return spread(rows).mapInArrow(predict, schema)
 
 

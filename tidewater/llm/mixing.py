@@ -48,8 +48,8 @@ def mix_sources(docs: DataFrame, quotas: DataFrame | None = None, power: float =
                 size: str = "octet_length(text)") -> DataFrame:
     """Orders all documents so that sources follow their target weights from start to end.
 
-    ``quotas`` (source, quota) sets the slots of each source in a frame; it must list every
-    source. By default they follow the source's size to ``power``, in ``resolution`` slots.
+    ``quotas`` (source, quota) sets the slots of each source in a frame; a
+    source without a quota is an error. By default they follow the source's size to ``power``, in ``resolution`` slots.
     Within a source documents come in a seeded random order. When a source runs out, the
     others go on in their proportions; nothing is dropped or repeated.
 
@@ -68,6 +68,11 @@ def mix_sources(docs: DataFrame, quotas: DataFrame | None = None, power: float =
         sum(bytes) OVER (PARTITION BY source ORDER BY shard ROWS UNBOUNDED PRECEDING) - bytes AS before""")
     if quotas is None:
         quotas = tempered_quotas(sums.groupBy("source").agg(F.sum("bytes").alias("bytes")), power, resolution)
+    else:
+        listed = quotas.where("quota > 0").selectExpr("source AS s")
+        missing = sums.select("source").distinct().join(listed, F.expr("source <=> s"), "left_anti").take(5)
+        if missing:
+            raise ValueError(f"sources without a quota: {[r.source for r in missing]}")
     slots = frame_slots(quotas).withColumnRenamed("source", "s")
     placed = dealt.withColumn("upto", F.expr("""
         sum(bytes) OVER (PARTITION BY source, shard ORDER BY draw ROWS UNBOUNDED PRECEDING)"""))

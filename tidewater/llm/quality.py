@@ -89,16 +89,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, thre
     which replace columns of such names. Null and empty texts are scored by their statistics like
     any other. Null labels are ignored; without both labels all documents get one constant
     score; an empty input gives no rows."""
-    docs = docs.drop("score", "predicted", *STATISTICS)
+    kept = [c for c in docs.columns if c not in ("score", "predicted", text_column)]
+    # The other columns travel in one, so that none can clash with a statistic.
+    docs = docs.select(F.struct(*kept).alias("row_"), F.col(text_column).alias("text"))
     labels = labels.where(f"`{label_column}` IS NOT NULL")
     n = max(1, labels.count())
     chosen = (labels.where(f"pmod(xxhash64(`{id_column}`, 3), {n}) < {sample}")
-              .select(id_column, F.col(label_column).cast("double").alias("label")))
+              .select(F.col(id_column).alias("id_"), F.col(label_column).cast("double").alias("label")))
     # The sample is bounded, so it can go to the documents instead of their texts to it.
     weights = train_rules(text_statistics(
-        spread(docs.select(id_column, text_column)).join(F.broadcast(chosen), id_column), text_column))
-    scored = text_statistics(spread(docs), text_column).withColumn("score", rule_score(weights))
-    return scored.withColumn("predicted", F.expr(f"int(score >= {threshold})")).drop(*STATISTICS)
+        spread(docs.select(F.col("row_").getField(id_column).alias("id_"), "text"))
+        .join(F.broadcast(chosen), "id_").drop("id_"), "text"))
+    scored = text_statistics(spread(docs), "text").withColumn("score", rule_score(weights))
+    return scored.select(*(F.col("row_").getField(c).alias(c) for c in kept), "score",
+                         F.expr(f"int(score >= {threshold})").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,7 +138,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "d
     docs = docs.drop(*added)
     columns = docs.columns
     texts = docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
-    spans = (repeated_passages(texts, length).groupBy("id")
+    spans = (repeated_passages(texts, length).groupBy(F.col("id").alias("_span_id"))
              .agg(F.collect_list("lo").alias("_lo"), F.collect_list("hi").alias("_hi")))
 
     def clean(batches):
@@ -166,7 +166,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "d
                 names=[*columns, *added])
 
     schema = docs.withColumns({c: F.lit("") if c == "kept_sha256" else F.lit(0).cast("long") for c in added}).schema
-    joined = docs.join(spans, F.col(id_column) == F.col("id"), "left").select(*columns, "_lo", "_hi")
+    joined = docs.join(spans, F.col(id_column) == F.col("_span_id"), "left").select(*columns, "_lo", "_hi")
     return joined.mapInArrow(clean, schema)
 
 

@@ -106,7 +106,7 @@ class PieceWeights(dict):
     def __missing__(self, piece):
         if len(self) >= self.limit:
             self.clear()
-        weight = self[piece] = len(self.encoder.encode_ordinary(piece))
+        weight = self[piece] = len(self.encoder._encode_single_piece(piece))
         return weight
 
 

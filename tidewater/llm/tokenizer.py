@@ -3,11 +3,15 @@
 import json
 import os
 
+import regex
 import tiktoken
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+LONG_BLANK = regex.compile(r"\p{White_Space}{100000,}")
+
+
 def default_vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -40,6 +44,10 @@ def build_encoder(vocabulary):
 
 def encode(encoder, text):
     """Ids of a text; the strings of special tokens inside it become their ids."""
+    blank = LONG_BLANK.search(text) if len(text) >= 100_000 else None
+    if blank:  # too long for the pattern's engine; all but its last character are one piece
+        a, b = blank.start(), blank.end() - (blank.end() < len(text))
+        return encode(encoder, text[:a]) + encoder._encode_single_piece(text[a:b]) + encode(encoder, text[b:])
     if any(s in text for s in encoder.special_tokens_set):
         return encoder.encode(text, allowed_special="all")
     return encoder.encode_ordinary(text)
