@@ -5,7 +5,7 @@ except the last, which returns the pieces of the packed sequences.
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.language_id import identify_languages, train_centroids
@@ -18,11 +18,21 @@ from tidewater.sinks.workspace import stager
 from tidewater.sources.tables import read_table
 
 
+def column(row: str, name: str) -> Column:
+    """A column that travels inside ``row``, where an operator's own columns can't clash with it."""
+    return F.col(row).getField(name).alias(name)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in no known language, and fills in the language where it is missing."""
+    """Drops documents in no known language, and fills in the language where it is missing. A null
+    text, or one without letters, has none. A document that is far from its language's usual texts
+    stays if that language is the one it was given."""
     model = train_centroids(docs.where("lang IS NOT NULL AND text IS NOT NULL"))
-    known = identify_languages(docs, *model).where("NOT rejected")
-    return known.selectExpr(*("coalesce(lang, lang_pred) AS lang" if c == "lang" else f"`{c}`" for c in docs.columns))
+    others = [c for c in docs.columns if c != "text"]
+    found = identify_languages(docs.select(F.struct(*others).alias("doc"), "text"), *model)
+    known = found.where("NOT rejected OR doc.lang = lang_pred")
+    new = {"text": F.col("text"), "lang": F.coalesce("doc.lang", "lang_pred").alias("lang")}
+    return known.select(*(new.get(c, column("doc", c)) for c in docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,15 +42,21 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document holds, and drops documents of nothing else."""
-    cut = remove_repeated_text(docs).where("n_removed = 0 OR trim(text) != ''")
-    return cut.selectExpr(*("cast(char_length(text) AS long) AS n_chars" if c == "n_chars" else f"`{c}`"
-                            for c in docs.columns))
+    """Cuts passages that an earlier document holds, and drops documents of nothing else. Null and
+    empty texts stay as they are."""
+    others = [c for c in docs.columns if c != "text"]
+    cut = (remove_repeated_text(docs.select(F.struct(*others).alias("doc"), "doc_id", "text"))
+           .where("n_removed = 0 OR trim(text) != ''"))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long").alias("n_chars")}
+    return cut.select(*(new.get(c, column("doc", c)) for c in docs.columns))
 
 
 def order_by_source_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Puts documents into an order in which sources follow their target weights."""
-    return mix_sources(docs).select(*docs.columns)
+    """Puts documents into an order in which sources follow their target weights. A null source is
+    a source of its own."""
+    mixed = mix_sources(docs.select(F.struct("*").alias("doc"), "doc_id", "source",
+                                    F.octet_length("text").alias("n_bytes")), size="n_bytes")
+    return mixed.select(*(column("doc", c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
