@@ -33,6 +33,18 @@ def test_registered_date_is_a_full_timestamp(spark):
         "2015-03-04T05:06:07.500000+00:00", "2015-03-04T03:06:07+00:00", "2015-03-04T05:06:07+00:00"]
 
 
+def test_seconds_beyond_the_range_of_timestamps(spark):
+    numbers = ["99999999999999999", "-99999999999999999", "9999999999999", "1425445567", "9" * 30]
+    rows = parsed(spark, *(f'{{"city":"x","registered_date" : {n}}}' for n in numbers))
+    assert [(r.city, r.registered_date is None, r.reason) for r in rows[:3]] == [("x", True, "bad_field")] * 3
+    assert rows[3].registered_date.year == 2015 and rows[4].registered_date is None
+
+
+def test_very_long_strings_are_told_apart(spark):
+    texts = ['"' + "a" * 1_000_000 + '"', '"' + "\\n" * 500_000 + '"', '"' + "a" * 1_000_000, "[" + "1," * 500_000 + "1]"]
+    assert [r.reason for r in parsed(spark, *texts)] == ["not_object", "not_object", "not_json", "not_object"]
+
+
 def test_event_props_need_whole_json(spark):
     rows = spark.createDataFrame([(1, '{"k":5} x'), (2, '{"k":5}'), (3, '{"k":"5"}')], "event_id long, props string")
     assert {r.event_id: r.k for r in events.parse_event_props(rows).collect()} == {1: None, 2: 5, 3: None}

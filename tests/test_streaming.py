@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import time
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
@@ -12,8 +13,9 @@ from tidewater.operators.messages import land_columns, with_profile
 from tidewater.operators.history import first_seen_users, new_users_per_day
 from tidewater.schemas import MESSAGE_SCHEMA
 from tidewater.sources.kafka import topic_file_stream
-from tidewater.streaming import activity
+from tidewater.streaming import activity, positions
 from tidewater.streaming.landing import LandingConflict, run_to_end, start_landing
+from tidewater.streaming.positions import add_offsets, inside
 from tidewater.streaming.pacing import fetch_run, paced_requests
 
 UTC = dt.timezone.utc
@@ -65,6 +67,32 @@ def test_copy_after_a_restart_lands_once(spark, scratch):
     assert spark.read.parquet(out).count() == 2
 
 
+def test_offsets_become_few_ranges():
+    rng, none = np.random.default_rng(1), np.array([], np.int64)
+    lows, highs, seen = none, none, set()
+    for _ in range(40):
+        offsets = rng.choice(400, rng.integers(0, 30), replace=False)
+        assert inside(lows, highs, offsets).tolist() == [o in seen for o in offsets]
+        lows, highs = add_offsets(lows, highs, offsets)
+        seen |= set(offsets.tolist())
+        assert {o for a, b in zip(lows, highs) for o in range(a, b + 1)} == seen
+        assert all(a > b + 1 for a, b in zip(lows[1:], highs))
+    assert [x.tolist() for x in add_offsets(lows, highs, np.arange(400))] == [[0], [399]]
+
+
+@pytest.mark.parametrize("block", [1, 7, 1 << 20])
+def test_copies_in_any_batch_land_once(spark, scratch, monkeypatch, block):
+    monkeypatch.setattr(positions, "BLOCK_OFFSETS", block)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    rows = made_up_messages(0, 40)
+    for i, part in enumerate((rows[30:], rows[10:35], rows[:12] + rows[:12], rows)):  # late, overlapping, repeated
+        write_batch(spark, src, f"b{i}", part)
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(os.path.join(src, "*"))
+        run_to_end(positions.distinct_positions(stream).writeStream.format("parquet").option("path", out)
+                   .option("checkpointLocation", os.path.join(scratch, "c")).trigger(**NOW).start())
+    assert_same_rows(spark.read.parquet(out).select(*MESSAGE_SCHEMA.names).collect(), rows)
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_first_seen_does_not_depend_on_arrival_order(spark, scratch, order):
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")

@@ -3,7 +3,7 @@ whole-stage code generation and run on the JVM."""
 
 from tidewater.functions.hashing import md5_decimal
 from tidewater.functions.jsonparse import (
-    ISO_TIMESTAMPS, MESSAGE_JSON_OPTIONS, STRICT_JSON_OPTIONS, is_json_object, json_kind, parse_json_object,
+    ISO_TIMESTAMPS, MESSAGE_JSON_OPTIONS, STRICT_JSON_OPTIONS, is_json_object, is_json_value, json_kind, parse_json_object,
 )
 from tidewater.functions.numbers import digits_only, parse_decimal_double
 from tidewater.functions.text import (
@@ -12,7 +12,7 @@ from tidewater.functions.text import (
 from tidewater.functions.timeutil import utc_date, utc_hour, utc_month
 
 __all__ = [
-    "md5_decimal", "MESSAGE_JSON_OPTIONS", "STRICT_JSON_OPTIONS", "is_json_object", "json_kind",
+    "md5_decimal", "MESSAGE_JSON_OPTIONS", "STRICT_JSON_OPTIONS", "is_json_object", "is_json_value", "json_kind",
     "ISO_TIMESTAMPS", "parse_json_object",
     "digits_only", "parse_decimal_double", "format_full_name",
     "format_street_address", "normalize_key", "printed", "utf8_text", "utc_date", "utc_hour",

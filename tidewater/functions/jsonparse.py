@@ -12,12 +12,6 @@ ISO_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
 # The same, with a corrupt-record column to tell malformed text from a valid object.
 STRICT_JSON_OPTIONS = dict(MESSAGE_JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt_record")
 
-# A top-level JSON scalar: null, a boolean, a number or a string.
-_JSON_SCALAR = (
-    r'^[ \t\n\r]*(null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?'
-    r'|"([^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*")[ \t\n\r]*\z'
-)
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -53,6 +47,6 @@ def json_kind(text) -> Column:
     arr = F.from_json(c, "array<string>", MESSAGE_JSON_OPTIONS)
     return (F.when(c.isNull(), F.lit(None))
             .when(is_json_object(c), F.lit("object"))
-            .when(arr.isNotNull() & is_json_value(c), F.lit("array"))
-            .when(c.rlike(_JSON_SCALAR), F.lit("scalar"))
-            .otherwise(F.lit("invalid")))
+            .when(~is_json_value(c), F.lit("invalid"))
+            .when(arr.isNotNull(), F.lit("array"))
+            .otherwise(F.lit("scalar")))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
-    ISO_TIMESTAMPS, MESSAGE_JSON_OPTIONS, STRICT_JSON_OPTIONS, is_json_object, json_kind, parse_json_object,
+    ISO_TIMESTAMPS, MESSAGE_JSON_OPTIONS, STRICT_JSON_OPTIONS, is_json_object, is_json_value, json_kind, parse_json_object,
     utc_date, utf8_text,
 )
 from tidewater.operators.scans import with_running_max
@@ -19,6 +19,9 @@ from tidewater.schemas import (
 
 
 PROFILE_JSON_OPTIONS = MESSAGE_JSON_OPTIONS | ISO_TIMESTAMPS
+# Seconds that no timestamp can hold (the last year is 294247). The JSON parser would turn them into
+# some other date.
+BEYOND_TIME = r'("registered_date"[ \t\r\n]*:[ \t\r\n]*)-?(9[2-9][0-9]{11}|[1-9][0-9]{13,})(?![0-9])'
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -33,6 +36,11 @@ def decode_message_value(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_POSITION, utf8_text("value").alias("value_text"))
 
 
+def message_text(value) -> Column:
+    """A message value as text, with null for a ``registered_date`` beyond the range of timestamps."""
+    return F.regexp_replace(utf8_text(value), BEYOND_TIME, "$1null")
+
+
 def parse_profile_value(value: Column, keep_values: bool = True, fail_fast: bool = False) -> Column:
     """The 14 typed profile fields of one message value as a struct.
 
@@ -41,10 +49,10 @@ def parse_profile_value(value: Column, keep_values: bool = True, fail_fast: bool
     Malformed values give NULL fields; with ``fail_fast`` they fail the job instead.
     """
     schema = PROFILE_SCHEMA if keep_values else PROFILE_SCHEMA_COMPAT
-    text = utf8_text(value)
+    text = message_text(value)
     if fail_fast:
         return F.from_json(text, schema, PROFILE_JSON_OPTIONS | {"mode": "FAILFAST"})
-    return parse_json_object(text, schema, PROFILE_JSON_OPTIONS)
+    return F.when(is_json_value(utf8_text(value)), F.from_json(text, schema, PROFILE_JSON_OPTIONS))
 
 
 def with_profile(messages: DataFrame, keep_values: bool = True) -> DataFrame:
@@ -67,7 +75,7 @@ def land_columns(messages: DataFrame, keep_values: bool = True) -> DataFrame:
 def parse_registered_date(messages: DataFrame) -> DataFrame:
     """``registered_date`` of each message as a timestamp: ISO-8601 text (UTC when no
     zone is given) or epoch seconds; anything else is NULL."""
-    parsed = parse_json_object(utf8_text("value"), "registered_date timestamp", PROFILE_JSON_OPTIONS)
+    parsed = parse_json_object(message_text("value"), "registered_date timestamp", PROFILE_JSON_OPTIONS)
     return messages.select(*MESSAGE_POSITION, parsed["registered_date"].alias("registered_date"))
 
 
@@ -83,7 +91,7 @@ def with_quarantine_reason(messages: DataFrame) -> DataFrame:
     an integer nor ISO-8601 text. Unknown or wrongly cased keys are not faults.
     """
     text = utf8_text("value")
-    typed = F.from_json(text, PROFILE_SCHEMA, PROFILE_JSON_OPTIONS)
+    typed = F.from_json(message_text("value"), PROFILE_SCHEMA, PROFILE_JSON_OPTIONS)
     raw = parse_json_object(text, PROFILE_TEXT_SCHEMA, STRICT_JSON_OPTIONS)
     df = messages.withColumn("_typed", typed).withColumn("_raw", raw)
     bad_field = F.lit(False)

@@ -7,22 +7,13 @@ micro-batches or restarts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions import utc_date
-from tidewater.operators.messages import parse_profile_value
-from tidewater.schemas import MESSAGE_POSITION, PROFILE_SCHEMA, PROFILE_SCHEMA_COMPAT
+from tidewater.operators.messages import land_columns, with_profile
+from tidewater.schemas import MESSAGE_POSITION, PROFILE_FIELDS
 from tidewater.sinks.workspace import hadoop_path
-
-
-def distinct_positions(stream: DataFrame) -> DataFrame:
-    """Drops repeated copies of a message (same topic, partition and offset), however far
-    apart they arrive.
-
-    A replayed topic table can hold copies; the positions seen are kept in the query's state
-    store. A broker serves every position once, so landings from one leave this step out."""
-    return stream.dropDuplicates(MESSAGE_POSITION)
+from tidewater.streaming.positions import distinct_positions
 
 
 class LandingConflict(RuntimeError):
@@ -42,14 +33,12 @@ def check_resumable(spark: SparkSession, output_path: str, checkpoint: str) -> N
 
 def landed_rows(messages: DataFrame, keep_values: bool = True, by_day: bool = False,
                 dedupe: bool = False) -> DataFrame:
-    """The 14 landed columns of each message; with ``by_day`` first its UTC ``ingest_date``.
-    Values are parsed before copies are dropped, so raw payloads are not shuffled."""
-    parsed = parse_profile_value(F.col("value"), keep_values).alias("_p")
-    schema = PROFILE_SCHEMA if keep_values else PROFILE_SCHEMA_COMPAT
-    rows = messages.select(*MESSAGE_POSITION, utc_date("timestamp").alias("ingest_date"), parsed)
-    if dedupe:
-        rows = distinct_positions(rows)
-    return rows.select(*["ingest_date"] * by_day, *[F.col("_p")[f.name].alias(f.name) for f in schema.fields])
+    """The 14 landed columns of each message; with ``by_day`` first its UTC ``ingest_date``."""
+    messages = messages.select(*MESSAGE_POSITION, "timestamp", "value")
+    rows = distinct_positions(messages) if dedupe else messages
+    if not by_day:
+        return land_columns(rows, keep_values)
+    return with_profile(rows, keep_values).select(utc_date("timestamp").alias("ingest_date"), *PROFILE_FIELDS)
 
 
 def start_landing(messages: DataFrame, output_path: str, checkpoint: str, keep_values: bool = True,
