@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
-    ISO_TIMESTAMPS, MESSAGE_JSON_OPTIONS, STRICT_JSON_OPTIONS, is_json_object, is_json_value, json_kind, parse_json_object,
+    ISO_TIMESTAMPS, MESSAGE_JSON_OPTIONS, STRICT_JSON_OPTIONS, is_json_object, is_json_value, json_kind, parse_decimal_double,
+    parse_json_object,
     utc_date, utf8_text,
 )
 from tidewater.operators.scans import with_running_max
@@ -106,6 +107,19 @@ def with_quarantine_reason(messages: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).drop("_typed", "_raw")
 
 
+def repaired_profiles(messages: DataFrame) -> DataFrame:
+    """The position and 14 fields of every message with a field that its column cannot take, repaired.
+    A latitude or longitude given as text becomes a number. Fields that stay unreadable, and numbers
+    that are not finite, are NULL."""
+    bad = with_quarantine_reason(messages).where("reason = 'bad_field'")
+    raw = parse_json_object(utf8_text("value"), PROFILE_TEXT_SCHEMA, STRICT_JSON_OPTIONS)
+    rows = with_profile(bad.select(*MESSAGE_POSITION, "value", raw.alias("_raw")))
+    for name in ("latitude", "longitude"):
+        number = F.coalesce(F.col(name), parse_decimal_double(F.col("_raw")[name]).cast("float"))
+        rows = rows.withColumn(name, F.when(F.abs(number) < float("inf"), number))
+    return rows.select(*MESSAGE_POSITION, *PROFILE_FIELDS)
+
+
 def unknown_payload_keys(messages: DataFrame) -> DataFrame:
     """Top-level keys of object payloads that are not profile columns (case-sensitive)."""
     text = utf8_text("value")

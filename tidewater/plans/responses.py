@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import md5_decimal
-from tidewater.operators import history, responses as R, sketches
+from tidewater.operators import history, inventory, responses as R, sketches
 from tidewater.operators.messages import parse_profile_value
 from tidewater.operators.publish import profile_message_value
 from tidewater.schemas import PROFILE_FIELDS
@@ -132,6 +132,11 @@ def fetch_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.fetch_latency_quantiles(timed.distinct())
 
 
+def response_schema_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field path and JSON type in the response bodies, and when it was seen."""
+    return inventory.response_schema_inventory(read_table(spark, tables_dir, "api_responses"))
+
+
 def reverse_zip_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed zip values matched to the postcodes seen in API responses, by hashing every
     distinct candidate postcode and joining on the hash."""

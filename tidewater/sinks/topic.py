@@ -46,14 +46,25 @@ def as_topic_rows(values: DataFrame, topic: str, partitions: int) -> DataFrame:
         F.lit(0).alias("timestampType"))
 
 
-def write_topic_files(values: DataFrame, path: str, topic: str, partitions: int = 6) -> DataFrame:
-    """Appends the values to a Parquet topic folder and returns the rows as landed."""
+def append_topic_files(values: DataFrame, path: str, topic: str, partitions: int = 6) -> DataFrame:
+    """Appends the values to a Parquet topic folder and returns the rows that this added."""
     rows = as_topic_rows(values, topic, partitions)
     fs, folder = hadoop_path(values.sparkSession, path)
+    last = None
     if fs.exists(folder):
         last = (values.sparkSession.read.parquet(path).groupBy("partition")
                 .agg((F.max("offset") + 1).alias("_next")))
         rows = (rows.join(last, "partition", "left")
                 .withColumn("offset", F.col("offset") + F.coalesce("_next", F.lit(0))).select(*rows.columns))
     rows.write.mode("append").parquet(path)
+    landed = values.sparkSession.read.parquet(path)
+    if last is None:
+        return landed
+    return (landed.join(last, "partition", "left").where("offset >= coalesce(_next, 0)")
+            .select(*landed.columns))
+
+
+def write_topic_files(values: DataFrame, path: str, topic: str, partitions: int = 6) -> DataFrame:
+    """Appends the values to a Parquet topic folder and returns the whole topic."""
+    append_topic_files(values, path, topic, partitions)
     return values.sparkSession.read.parquet(path)
