@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions import utc_date, utc_hour
 from tidewater.schemas import MESSAGE_POSITION
+from tidewater.streaming.landing import start_append
 
 
 def start_sightings(parsed_stream: DataFrame, output_path: str, checkpoint: str,
@@ -19,9 +20,7 @@ def start_sightings(parsed_stream: DataFrame, output_path: str, checkpoint: str,
     messages arrive, and the stream keeps no state."""
     rows = (parsed_stream.filter(F.col("username").isNotNull())
             .select("username", *MESSAGE_POSITION, "timestamp", "email", "nation"))
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .option("path", output_path).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+    return start_append(rows, output_path, checkpoint, trigger)
 
 
 def start_hourly_activity(parsed_stream: DataFrame, output_path: str, checkpoint: str,
@@ -31,9 +30,7 @@ def start_hourly_activity(parsed_stream: DataFrame, output_path: str, checkpoint
     lateness, and hourly figures are aggregated when read (``hourly_activity``)."""
     rows = parsed_stream.select(utc_date("timestamp").alias("day"), *MESSAGE_POSITION,
                                 utc_hour("timestamp").alias("hour"), "username")
-    return (rows.writeStream.format("parquet").outputMode("append").partitionBy("day")
-            .option("path", output_path).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+    return start_append(rows, output_path, checkpoint, trigger, ["day"])
 
 
 def hourly_activity(landed: DataFrame) -> DataFrame:

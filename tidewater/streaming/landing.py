@@ -41,6 +41,19 @@ def landed_rows(messages: DataFrame, keep_values: bool = True, by_day: bool = Fa
     return with_profile(rows, keep_values).select(utc_date("timestamp").alias("ingest_date"), *PROFILE_FIELDS)
 
 
+def start_append(rows: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None,
+                 partition_by: list[str] | None = None, query_name: str | None = None) -> StreamingQuery:
+    """Appends a stream's rows to a Parquet folder, in one-second micro-batches by default."""
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("path", output_path).option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"processingTime": "1 second"})))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
+
+
 def start_landing(messages: DataFrame, output_path: str, checkpoint: str, keep_values: bool = True,
                   by_day: bool = False, trigger: dict | None = None, dedupe: bool = True,
                   query_name: str | None = None) -> StreamingQuery:
@@ -49,14 +62,7 @@ def start_landing(messages: DataFrame, output_path: str, checkpoint: str, keep_v
     spark = messages.sparkSession
     check_resumable(spark, output_path, checkpoint)
     rows = landed_rows(messages, keep_values, by_day, dedupe)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", output_path).option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or {"processingTime": "1 second"})))
-    if by_day:
-        writer = writer.partitionBy("ingest_date")
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start()
+    return start_append(rows, output_path, checkpoint, trigger, ["ingest_date"] * by_day, query_name)
 
 
 def run_to_end(query: StreamingQuery) -> None:
