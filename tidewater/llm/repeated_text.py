@@ -22,6 +22,7 @@ from ..sources.tables import read_table, spread
 from .bytescan import Powers, mix, prefix_sums, span_hashes, text_blocks
 
 OPEN_ANCHORS_PER_TASK = 50_000
+PASSAGES_AT_ONCE = 4096  # passages hashed at once, as this takes many bytes for each of theirs
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -86,25 +87,30 @@ def match_strings(open_anchors: DataFrame, docs: DataFrame, length: int, size: i
                 pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("lo", pa.int64()), ("passage", pa.binary())]))
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
-        data = np.frombuffer(b"".join(group.passage), np.uint8)
-        edges = np.concatenate([[0], np.cumsum(group.passage.map(len))])
-        powers = Powers()
-        sums = prefix_sums(data, powers)
-        row = np.repeat(np.arange(len(group)), np.diff(edges))
-        at = np.arange(len(data) - length + 1)
-        at = at[row[at] == row[at + length - 1]]
-        row = row[at]
-        strings = span_hashes(sums, at, at + length, powers)
-        ids, starts = group.id.to_numpy()[row], group.lo.to_numpy()[row] + at - edges[row]
-        order = np.lexsort((starts, ids, strings))
-        head = np.concatenate([[True], strings[order][1:] != strings[order][:-1]])
-        first = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
-        repeat = np.zeros(len(at), bool)
-        repeat[order] = (ids[order] != ids[first]) | (starts[order] != starts[first])
-        at, row, ids, starts = at[repeat], row[repeat], ids[repeat], starts[repeat]
+        ids, lows, powers, found = group.id.to_numpy(), group.lo.to_numpy(), Powers(), []
+        for first in range(0, len(group), PASSAGES_AT_ONCE):
+            passages = group.passage.iloc[first:first + PASSAGES_AT_ONCE]
+            edges = np.concatenate([[0], np.cumsum(passages.map(len))])
+            row = np.repeat(np.arange(len(passages), dtype=np.int32), np.diff(edges))
+            at = np.arange(len(row) - length + 1)
+            at = at[row[at] == row[at + length - 1]]
+            sums = prefix_sums(np.frombuffer(b"".join(passages), np.uint8), powers)
+            found.append((span_hashes(sums, at, at + length, powers), row[at] + np.int32(first),
+                          (at - edges[row[at]]).astype(np.int32)))
+        strings, row, at = map(np.concatenate, zip(*found))
+        repeat, share = np.zeros(len(at), bool), (strings >> np.uint64(60)).astype(np.uint8)
+        for k in range(16):  # equal strings are in the same share
+            some = np.flatnonzero(share == k)
+            i, start = ids[row[some]], lows[row[some]] + at[some]
+            order = np.lexsort((start, i, strings[some]))
+            head = np.concatenate([[True], np.diff(strings[some][order]) != 0])[:len(order)]
+            least = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+            repeat[some[order]] = (i[order] != i[least]) | (start[order] != start[least])
+        at, row = at[repeat], row[repeat]
         opens = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(row) != 0)])[:len(at)]
         closes = np.concatenate([opens[1:], [True]])[:len(at)]
-        return pd.DataFrame({"id": ids[opens], "lo": starts[opens], "hi": starts[closes] + length})
+        return pd.DataFrame({"id": ids[row[opens]], "lo": lows[row[opens]] + at[opens],
+                             "hi": lows[row[closes]] + at[closes] + length})
 
     tasks = max(1, open_anchors.count() // OPEN_ANCHORS_PER_TASK)
     passages = docs.join(places, "id").select("id", "text", "pos", "anchor").mapInArrow(
