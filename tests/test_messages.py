@@ -3,13 +3,14 @@ quarantine reasons, unknown keys, delivery figures, late messages and sampling."
 
 import base64
 import datetime as dt
+import json
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import messages as M
-from tidewater.schemas import MESSAGE_SCHEMA
+from tidewater.schemas import MESSAGE_SCHEMA, PROFILE_FIELDS
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
@@ -72,6 +73,18 @@ def test_unknown_payload_keys(spark):
     assert got == {"City": 1, "extra": 1}
 
 
+def test_unknown_fields_keep_their_whole_values(spark):
+    payloads = [
+        '{"city":"x","City":"5","zip":1}', '{"b":5,"a":null,"b":{"k":[1,"x",null],"q":"\\""}}', '{"é\\"k":"a\\nb","z":[],"t":true}',
+        '{"n":' + "7" * 45 + ',"f":1.50,"empty":"","":0}', '{"city":"x"}', '[{"a":1}]', '{"a":1} x', "", None, '{"s":"{\\"a\\":1}"}']
+    got = by_offset(M.with_unknown_fields(topic(spark, [p if p is None else p.encode() for p in payloads], copies=False)))
+    for i, text in enumerate(payloads):
+        known = json.loads(text) if i in (0, 1, 2, 3, 4, 9) else {}
+        unknown = {k: v for k, v in known.items() if k not in PROFILE_FIELDS}
+        assert got[i].unknown_keys == sorted(unknown)
+        assert (json.loads(got[i].unknown) if unknown else got[i].unknown) == (unknown or None)
+
+
 def test_delivery_report_and_sizes(spark):
     distinct = M.distinct_messages(topic(spark))
     report = {r.partition: r for r in M.delivery_report(distinct).collect()}

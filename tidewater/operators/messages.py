@@ -120,6 +120,36 @@ def repaired_profiles(messages: DataFrame) -> DataFrame:
     return rows.select(*MESSAGE_POSITION, *PROFILE_FIELDS)
 
 
+def with_unknown_fields(messages: DataFrame) -> DataFrame:
+    """Adds ``unknown_keys``, the top-level keys of an object payload that are no profile column, in
+    code-point order, and ``unknown``, a JSON object of these keys and their whole values (NULL when
+    there are none). Of repeated keys the last counts. Only payloads with such keys are parsed for
+    their values."""
+    text = utf8_text("value")
+    unknown = F.array_sort(F.array_except(F.json_object_keys(text), F.array(*map(F.lit, PROFILE_FIELDS))))
+    keys = F.when((F.size(unknown) > 0) & is_json_object(text), unknown)
+    # As text, numbers keep all their digits; as variants, strings are told from other values.
+    fields = F.when(F.col("unknown_keys").isNotNull(), F.map_entries(F.from_json(text, "map<string,string>", MESSAGE_JSON_OPTIONS)))
+    kinds = F.map_entries(F.from_json(text, "map<string,variant>", MESSAGE_JSON_OPTIONS))
+
+    def quoted(value: Column) -> Column:
+        listed = F.to_json(F.array(value))
+        return F.substring(listed, F.lit(2), F.length(listed) - 2)
+
+    def member(field: Column, kind: Column) -> Column:
+        is_text = F.schema_of_variant(kind["value"]) == "STRING"
+        value = F.when(is_text, quoted(field["value"])).otherwise(field["value"])
+        return F.struct(field["key"].alias("key"), F.concat(quoted(field["key"]), F.lit(":"), F.coalesce(value, F.lit("null"))).alias("text"))
+
+    def last(key: Column) -> Column:
+        return F.element_at(F.filter("_fields", lambda f: f["key"] == key), -1)["text"]
+
+    rows = messages.withColumn("unknown_keys", keys).withColumn("_fields", F.zip_with(fields, kinds, member))
+    members = F.array_join(F.transform("unknown_keys", last), ",")
+    return (rows.withColumn("unknown", F.when(F.col("unknown_keys").isNotNull(), F.concat(F.lit("{"), members, F.lit("}"))))
+            .withColumn("unknown_keys", F.coalesce("unknown_keys", F.array().cast("array<string>"))).drop("_fields"))
+
+
 def unknown_payload_keys(messages: DataFrame) -> DataFrame:
     """Top-level keys of object payloads that are not profile columns (case-sensitive)."""
     text = utf8_text("value")
