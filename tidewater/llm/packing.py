@@ -116,28 +116,27 @@ def slot_table(patterns: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
 
 def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: int,
                   id_column: str, text_column: str, with_ids: bool,
-                  order_column: str | None = None) -> DataFrame:
-    """Tokenises documents and cuts those over the capacity; every piece knows its task, its turn in
-    the task and its rank among the task's pieces of the same length. With ``order_column`` tasks
-    and turns follow that column."""
+                  part_column: str | None = None) -> DataFrame:
+    """Tokenises documents and cuts those over the capacity; every piece knows its part of the input,
+    its turn in the part and its rank among the part's pieces of the same length. A part is what one
+    task reads, or the rows with one value of ``part_column``, which must follow each other."""
     sent = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     kind = docs.schema[id_column].dataType.simpleString()
     schema = (f"`{id_column}` {kind}, piece int, start long, length long, ids_crc32 long, "
-              "task int, rank long, turn long" + ", ids array<int>" * with_ids)
+              "part long, rank long, turn long" + ", ids array<int>" * with_ids)
 
     def cut(batches):
-        from pyspark import TaskContext
-
-        encoder, seen, turn = build_encoder(sent.value), np.zeros(capacity + 1, np.int64), 0
-        task = TaskContext.get().partitionId()
+        encoder, part = build_encoder(sent.value), None
         for batch in batches:
             rows, keep = [], []
-            for i, text in enumerate(batch.column(1)):
+            for i, (text, its_part) in enumerate(zip(batch.column(1), batch.column(2).to_pylist())):
+                if its_part != part:
+                    part, turn, seen = its_part, 0, np.zeros(capacity + 1, np.int64)
                 ids = np.array([*encode(encoder, text.as_py() or ""), end_id], "<u4")
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
-                    rows.append((i, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), task, seen[b - a], turn))
+                    rows.append((i, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), part, seen[b - a], turn))
                     turn += 1
                     seen[b - a] += 1
                     if with_ids:
@@ -146,34 +145,30 @@ def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int, end_id:
                 continue
             owner, piece, *others = map(np.array, zip(*rows))
             arrays = [batch.column(0).take(pa.array(owner)), pa.array(piece, pa.int32()),
-                      *(pa.array(x, pa.int64()) for x in others[:3]), pa.array(others[3], pa.int32()),
-                      *(pa.array(x, pa.int64()) for x in others[4:])]
-            names = [id_column, "piece", "start", "length", "ids_crc32", "task", "rank", "turn"]
+                      *(pa.array(x, pa.int64()) for x in others)]
+            names = [id_column, "piece", "start", "length", "ids_crc32", "part", "rank", "turn"]
             if with_ids:
                 arrays.append(pa.array(keep, pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     columns = [F.col(f"`{id_column}`"), F.col(f"`{text_column}`")]
-    if order_column is None:
-        return spread(docs.select(*columns)).mapInArrow(cut, schema)
-    spark = docs.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = docs.select(*columns, F.col(f"`{order_column}`").alias("_order"))
-    return rows.repartitionByRange(tasks, "_order").sortWithinPartitions("_order").drop("_order").mapInArrow(cut, schema)
+    if part_column is None:
+        return spread(docs.select(*columns)).select("*", F.spark_partition_id().cast("long")).mapInArrow(cut, schema)
+    return docs.select(*columns, F.col(f"`{part_column}`").cast("long")).mapInArrow(cut, schema)
 
 
 def number_in_order(heads: DataFrame) -> DataFrame:
-    """(sequence_id, number): sequences numbered by the task and turn of their first pieces."""
-    before = heads.groupBy("task").agg(F.count("*").alias("n")).selectExpr(
-        "task", "sum(n) OVER (ORDER BY task ROWS UNBOUNDED PRECEDING) - n AS before")
-    turns = heads.selectExpr("sequence_id", "task", "row_number() OVER (PARTITION BY task ORDER BY turn) - 1 AS nth")
-    return turns.join(F.broadcast(before), "task").selectExpr("sequence_id", "before + nth AS number")
+    """(sequence_id, number): sequences numbered by the part and turn of their first pieces."""
+    before = heads.groupBy("part").agg(F.count("*").alias("n")).selectExpr(
+        "part", "sum(n) OVER (ORDER BY part ROWS UNBOUNDED PRECEDING) - n AS before")
+    turns = heads.selectExpr("sequence_id", "part", "row_number() OVER (PARTITION BY part ORDER BY turn) - 1 AS nth")
+    return turns.join(before, "part").selectExpr("sequence_id", "before + nth AS number")
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, end_id: int = 2,
                    id_column: str = "doc_id", text_column: str = "text",
-                   with_ids: bool = False, order_column: str | None = None) -> DataFrame:
+                   with_ids: bool = False, part_column: str | None = None) -> DataFrame:
     """Packs all documents into few sequences of at most ``capacity`` tokens.
 
     A document is its token ids and then ``end_id``; a null or empty text is ``end_id`` alone.
@@ -181,17 +176,21 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024,
     shorter. Returns per piece: the id, ``piece``, ``start`` (ids of the document before it),
     ``length``, ``ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers),
     ``sequence_id`` and ``offset``, and with ``with_ids`` the ids. Each sequence is filled from
-    offset 0 without gaps. With ``order_column`` pieces of equal length are used in the order of
-    that column, and sequences are numbered by the place of their longest piece in it. Rows with equal ids are packed one by one; other columns are not
-    read; an empty input gives no rows."""
+    offset 0 without gaps. Rows with equal ids are packed one by one; other columns are not read; an
+    empty input gives no rows.
+
+    With ``part_column`` sequences follow the order of the documents. It numbers the parts of the
+    input, such as its files; a task must read the rows of a part one after the other and in order.
+    Pieces of equal length are then used in order, and sequences are numbered by the place of their
+    longest piece."""
     stage = stager(docs.sparkSession, "packing")
     pieces = stage(cut_documents(docs, vocabulary_path, capacity, end_id, id_column, text_column, with_ids,
-                                 order_column))
-    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
+                                 part_column))
+    counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     histogram = {r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("n")).collect()}
     slots = slot_table(complete_bins(histogram, capacity))
-    firsts = counts.selectExpr("length", "task", """
-        sum(n) OVER (PARTITION BY length ORDER BY task ROWS UNBOUNDED PRECEDING) - n AS before""")
+    firsts = counts.selectExpr("length", "part", """
+        sum(n) OVER (PARTITION BY length ORDER BY part ROWS UNBOUNDED PRECEDING) - n AS before""")
 
     def place(batches):
         table = {c: slots[c].to_numpy() for c in slots}
@@ -207,13 +206,16 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024,
 
     def placed(names):
         schema = pieces.select(*names).schema.add("sequence_id", "long").add("offset", "long")
-        ranked = pieces.join(firsts, ["length", "task"]).select(*names, (F.col("rank") + F.col("before")).alias("rank"))
+        ranked = pieces.join(firsts, ["length", "part"]).select(*names, (F.col("rank") + F.col("before")).alias("rank"))
         return ranked.mapInArrow(place, schema)
 
-    rows = placed(pieces.drop("task", "rank", "turn").columns)
-    if order_column is not None:
-        numbers = number_in_order(placed(["length", "task", "turn"]).where("offset = 0"))
-        rows = rows.join(numbers, "sequence_id").drop("sequence_id").withColumnRenamed("number", "sequence_id")
+    if part_column is None:
+        rows = placed(pieces.drop("part", "rank", "turn").columns)
+    else:  # Places are worked out on narrow rows, so that the ids move once at most.
+        places = stage(placed(["length", "part", "turn"]).drop("length"))
+        numbers = number_in_order(places.where("offset = 0"))
+        places = places.join(numbers, "sequence_id").selectExpr("part", "turn", "number AS sequence_id", "offset")
+        rows = pieces.join(places, ["part", "turn"])
     columns = [id_column, "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     return rows.select(*columns, *["ids"] * with_ids)
 
