@@ -60,13 +60,16 @@ def order_by_source_weights(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the documents' token ids into training sequences, which follow the order of the rows."""
-    row = F.monotonically_increasing_id()
+    """Packs the documents' token ids into training sequences, which follow the order of the rows. A
+    null or empty text takes one token."""
+    task = F.spark_partition_id().cast("long")
     try:  # Spark reads large files first, so written rows are in order only by file and block.
-        placed = docs.withColumn("_place", F.struct(F.input_file_name(), F.input_file_block_start(), row))
+        file = F.regexp_extract(F.input_file_name(), "part-([0-9]+)[^/]*$", 1).try_cast("long")
+        part = F.coalesce(F.shiftleft(file, 40) + F.input_file_block_start(), task)
+        placed = docs.withColumn("_part", part)
     except AnalysisException:  # not read from one folder, but computed: partitions are in order
-        placed = docs.withColumn("_place", row)
-    return pack_documents(placed, default_vocabulary(), with_ids=True, order_column="_place")
+        placed = docs.withColumn("_part", task)
+    return pack_documents(placed, default_vocabulary(), with_ids=True, part_column="_part")
 
 
 STAGES = [
