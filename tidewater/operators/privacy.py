@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import utf8_text
 from tidewater.functions.jsonwalk import json_values
 from tidewater.functions.pseudonym import hmac_sha256
+from tidewater.schemas import PROFILE_FIELDS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,3 +59,9 @@ def share_profiles(profiles: DataFrame, key: str) -> DataFrame:
     name a person otherwise are left out. Equal texts have equal pseudonyms, so tables shared under one
     key can be joined. Whoever has the key can test guesses; this is not anonymisation."""
     return profiles.select(*(hmac_sha256(c, key).alias(c) if c in IDENTIFIERS else c for c in SHARED))
+
+
+def distinct_records(found: DataFrame) -> DataFrame:
+    """Equal records of a table as one row: how many there are, and the time ``at`` which they span."""
+    return found.groupBy("table_name", *PROFILE_FIELDS).agg(
+        F.count("*").alias("records"), F.min("at").alias("first_at"), F.max("at").alias("last_at"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from tidewater.functions import normalize_key
 from tidewater.operators.components import connected_components
 from tidewater.operators.profiles import country_lookup, field_rules, with_nation_key
+from tidewater.operators.scans import with_running_max
 from tidewater.schemas import MESSAGE_POSITION, PROFILE_FIELDS
 
 # ``composed`` runs on executors, which then need pandas but not this package.
@@ -87,3 +88,31 @@ def resolve_person_identities(profiles: DataFrame) -> DataFrame:
              .select("username", F.coalesce("component", "username").alias("person_id")))
     return users.join(users.groupBy("person_id").agg(F.count(F.lit(1)).alias("usernames")), "person_id") \
         .select("username", "person_id", "usernames")
+
+
+def record_digest() -> Column:
+    """A digest of the 14 profile columns: equal for equal records (NULL equal to NULL, NaN to NaN, 0.0
+    to -0.0), so that records are matched without moving them."""
+    exact = {"registered_date": F.unix_micros("registered_date"),
+             **{c: F.col(c) + F.lit(0).cast("float") for c in ("latitude", "longitude")}}
+    return F.sha2(F.to_json(F.struct(*(exact.get(c, F.col(c)).alias(c) for c in PROFILE_FIELDS))), 256)
+
+
+def first_messages(records: DataFrame, messages: DataFrame, stage) -> DataFrame:
+    """For every record (``request_id``, ``requested_at``, ``digest``) the earliest message with its
+    ``digest`` that is not older, and how much later it came. ``messages`` has positions and timestamps.
+
+    Both are put on one time line per digest, which is scanned from its end: the last message passed is
+    the earliest one that follows. A record that is published over and over, as monitoring accounts
+    are, is scanned in slices of ten minutes."""
+    told_apart = messages.groupBy("digest", "timestamp").agg(F.min(F.struct(*MESSAGE_POSITION)).alias("place"))
+    sent = told_apart.select("digest", (-F.unix_micros("timestamp")).alias("back"), F.lit(0).alias("kind"), "place")
+    asked = records.select("digest", (-F.unix_micros("requested_at")).alias("back"), F.lit(1).alias("kind"), "request_id")
+    line = stage(sent.unionByName(asked, allowMissingColumns=True).withColumns({
+        "slice": F.expr("floor(back / 600000000)"), "message": F.when(F.col("kind") == 0, F.struct("back", "place"))}))
+    found = with_running_max(line, ["digest"], "slice", ["back", "kind"], "message", "next").where("kind = 1")
+    return found.select(
+        "request_id", F.timestamp_micros(-F.col("back")).alias("requested_at"),
+        *(F.col("next.place")[c].alias(c) for c in MESSAGE_POSITION),
+        F.timestamp_micros(-F.col("next.back")).alias("timestamp"),
+        (F.col("back") - F.col("next.back")).alias("lag_us"))

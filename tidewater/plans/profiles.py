@@ -5,12 +5,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import profiles as P, reconcile
+from tidewater.operators.messages import with_profile
 from tidewater.operators.publish import encode_profile_json as encode
 from tidewater.plans.messages import parse_profile_json, parsed_messages
 from tidewater.plans.responses import responses_to_profile_table
 from tidewater.plans.streams import land_profiles_by_day
+from tidewater.schemas import MESSAGE_POSITION
 from tidewater.sinks.tables import read_current, replace_table
-from tidewater.sinks.workspace import new_run_dir
+from tidewater.sinks.workspace import new_run_dir, stager
 from tidewater.sources import read_table
 
 
@@ -29,6 +31,17 @@ def reconcile_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       parse_profile_json(spark, tables_dir), store(spark, tables_dir))
 
 
+def trace_published_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each accepted response the first message that carried its record, and how long that took."""
+    digest = reconcile.record_digest().alias("digest")
+    times = read_table(spark, tables_dir, "api_responses").select("request_id", "requested_at").distinct()
+    records = responses_to_profile_table(spark, tables_dir).select("request_id", digest).join(times, "request_id")
+    messages = with_profile(read_table(spark, tables_dir, "topic_messages", True)
+                            .select(*MESSAGE_POSITION, "timestamp", "value"))
+    return reconcile.first_messages(records, messages.select(digest, *MESSAGE_POSITION, "timestamp"),
+                                    stager(spark, "trace_published_records"))
+
+
 def restore_lost_columns(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The landed table with lost zip and picture values refilled from the topic, as a new version
     of the table at ``root``."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import md5_decimal
 from tidewater.operators import history, inventory, responses as R, sketches
-from tidewater.operators.messages import parse_profile_value
+from tidewater.operators.messages import parse_profile_value, with_profile
 from tidewater.operators.publish import profile_message_value
 from tidewater.schemas import PROFILE_FIELDS
 from tidewater.sinks.workspace import new_run_dir, stager
@@ -110,6 +110,14 @@ def responses_to_profile_table(spark: SparkSession, tables_dir: str) -> DataFram
         .select("request_id", *[F.col("_p")[c].alias(c) for c in PROFILE_FIELDS])
 
 
+def typed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person of every page with the source JSON ``element`` and the 14 fields as they would land."""
+    place = ["request_id", "element_index", "element"]
+    found = R.explode_results(classified_responses(spark, tables_dir)).withColumn("_r", R.parse_result(F.col("element")))
+    flat = found.select(*place, *R.flatten_result(F.col("_r")))
+    return with_profile(flat.select(*place, profile_message_value(flat).cast("binary").alias("value"))).drop("value")
+
+
 def fetch_outcomes_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and try: requests, accepted, rejected, connection errors, retried."""
     return history.fetch_outcomes_by_run(requests_by_outcome(spark, tables_dir))
