@@ -73,6 +73,12 @@ def land_columns(messages: DataFrame, keep_values: bool = True) -> DataFrame:
         .select("data.*")
 
 
+def profiles_by_day(messages: DataFrame) -> DataFrame:
+    """Each message's UTC date as ``ingest_date`` and its 14 profile columns, copies of a message once."""
+    rows = with_profile(messages.select(*MESSAGE_POSITION, "timestamp", "value")).drop("value").distinct()
+    return rows.select(utc_date("timestamp").alias("ingest_date"), *PROFILE_FIELDS)
+
+
 def parse_registered_date(messages: DataFrame) -> DataFrame:
     """``registered_date`` of each message as a timestamp: ISO-8601 text (UTC when no
     zone is given) or epoch seconds; anything else is NULL."""
