@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import random
 import os
 import re
 import zlib
@@ -141,10 +142,11 @@ def test_near_copies_of_nothing(empty):
     assert ngram_join.group_near_copies(empty).count() == 0
 
 
-def test_repeated_text_is_removed_as_by_brute_force(docs, empty):
+def without_repeats(texts):
+    """(bytes, bytes removed, runs removed, digest of the rest) per text, string by string."""
     seen, expected = set(), {}
-    for i in sorted(TEXTS):
-        data = TEXTS[i].encode()
+    for i in sorted(texts):
+        data = texts[i].encode()
         gone = [False] * len(data)
         for p in range(len(data) - 99):
             if data[p:p + 100] in seen:
@@ -153,12 +155,34 @@ def test_repeated_text_is_removed_as_by_brute_force(docs, empty):
         runs = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
         kept = bytes(b for b, g in zip(data, gone) if not g)
         expected[i] = (len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_repeated_text_is_removed_as_by_brute_force(docs, empty):
     got = repeated_text.remove_repeated_text(docs.withColumnRenamed("source", "n_spans")).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == without_repeats(TEXTS)
     assert sum(r.n_removed for r in got) > 1000
     assert repeated_text.remove_repeated_text(empty).count() == 0
 
 
+def test_passages_shared_by_many_texts_are_cut_at_their_exact_ends(spark):
+    chance = random.Random(5)
+
+    def noise(n, letters="abcdefgh "):
+        return "".join(chance.choices(letters, k=n))
+
+    shared = [noise(n) for n in (60, 90, 99, 100, 101, 116, 117, 134, 150, 300)]
+    texts = {}
+    for i in range(400):  # cut-outs that begin and end anywhere, also at the edges of texts
+        passage = chance.choice(shared)
+        a = chance.choice((0, 0, chance.randrange(20)))
+        texts[i] = noise(chance.choice((0, 3, 40, 200))) + passage[a:] + noise(chance.choice((0, 1, 15, 120)))
+    texts |= {400 + i: noise(1, "ab") + "xy" * n + noise(2) for i, n in enumerate((49, 50, 51, 75, 200))}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = repeated_text.remove_repeated_text(rows).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == without_repeats(texts)
+
+
 def test_fingerprints_tell_edits_from_other_documents(docs, empty):
     got = {r.doc_id: r for r in fingerprint_documents(docs).collect()}
     ids = sorted(TEXTS)

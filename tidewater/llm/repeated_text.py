@@ -6,13 +6,12 @@ look. Here the index is spread over the cluster by anchors. Every string of ``le
 contains an anchor chosen by its content alone, so equal strings meet under equal anchors.
 Occurrences of an anchor with the same surroundings form a run. All but the first of a run are
 repeats as they stand. Only the firsts of anchors with several runs, which lie at the ends of
-copied passages, are read again: their strings are matched one by one.
+copied passages, are read again, and their strings matched.
 """
 
 import hashlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,7 @@ from ..sinks.workspace import stager
 from ..sources.tables import read_table, spread
 from .bytescan import Powers, mix, prefix_sums, span_hashes, text_blocks
 
-OPEN_ANCHORS_PER_TASK = 50_000
-PASSAGES_AT_ONCE = 4096  # passages hashed at once, as this takes many bytes for each of theirs
+TEXTS_AT_ONCE = 512  # texts held as Python objects at once
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -71,64 +69,70 @@ def anchor_rows(docs: DataFrame, length: int, size: int) -> DataFrame:
     return spread(docs).mapInArrow(scan, "anchor long, around long, id long, pos int")
 
 
-def match_strings(open_anchors: DataFrame, docs: DataFrame, length: int, size: int) -> DataFrame:
-    """(id, lo, hi) of the repeated passages around the given anchors (anchor, id, pos)."""
-    places = open_anchors.groupBy("id").agg(F.collect_list("pos").alias("pos"), F.collect_list("anchor").alias("anchor"))
+def split_runs(rows: DataFrame, key: str, around: str, place: str) -> DataFrame:
+    """Rows that need a decision, with ``repeat``. Rows with equal ``key`` and ``around`` form a run, of
+    which all but the earliest (by id and ``place``) are repeats. The earliest ones stay where their
+    key has several runs."""
+    return rows.repartition(key).selectExpr(
+        "*", f"rank() OVER (PARTITION BY {key}, {around} ORDER BY id, {place}) > 1 AS repeat",
+        f"min({around}) OVER (PARTITION BY {key}) < max({around}) OVER (PARTITION BY {key}) AS several"
+    ).where("repeat OR several").drop("several")
+
+
+def match_strings(places: DataFrame, docs: DataFrame, length: int, size: int) -> DataFrame:
+    """(id, lo, hi) of the repeated strings that contain one of the given anchors (id, pos).
+
+    The strings around an anchor are cut into three blocks of neighbouring starts. The bytes that all
+    strings of a block share are its core. Blocks whose core is found nowhere else are done, and equal
+    blocks are repeats as a whole. Only strings of the others are compared one by one. Rows stay
+    narrow and may spill, so a passage can be in any number of documents."""
+    step = -(-(length - size + 1) // 3)
+    reach, before = step - 1, 3 * step - 1
+    core = length - reach
+    stage = stager(docs.sparkSession, "repeated-strings")
 
     def cut(batches):
         for batch in batches:
-            out = []
-            for i, text, pos, anchor in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode()
-                out += [(a, i, max(0, p - length + size), data[max(0, p - length + size):p + length])
-                        for p, a in zip(pos, anchor)]
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(("anchor", "id", "lo", "passage"), row)) for row in out],
-                pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("lo", pa.int64()), ("passage", pa.binary())]))
-
-    def match(group: pd.DataFrame) -> pd.DataFrame:
-        ids, lows, powers, found = group.id.to_numpy(), group.lo.to_numpy(), Powers(), []
-        for first in range(0, len(group), PASSAGES_AT_ONCE):
-            passages = group.passage.iloc[first:first + PASSAGES_AT_ONCE]
-            edges = np.concatenate([[0], np.cumsum(passages.map(len))])
-            row = np.repeat(np.arange(len(passages), dtype=np.int32), np.diff(edges))
-            at = np.arange(len(row) - length + 1)
-            at = at[row[at] == row[at + length - 1]]
-            sums = prefix_sums(np.frombuffer(b"".join(passages), np.uint8), powers)
-            found.append((span_hashes(sums, at, at + length, powers), row[at] + np.int32(first),
-                          (at - edges[row[at]]).astype(np.int32)))
-        strings, row, at = map(np.concatenate, zip(*found))
-        repeat, share = np.zeros(len(at), bool), (strings >> np.uint64(60)).astype(np.uint8)
-        for k in range(16):  # equal strings are in the same share
-            some = np.flatnonzero(share == k)
-            i, start = ids[row[some]], lows[row[some]] + at[some]
-            order = np.lexsort((start, i, strings[some]))
-            head = np.concatenate([[True], np.diff(strings[some][order]) != 0])[:len(order)]
-            least = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
-            repeat[some[order]] = (i[order] != i[least]) | (start[order] != start[least])
-        at, row = at[repeat], row[repeat]
-        opens = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(row) != 0)])[:len(at)]
-        closes = np.concatenate([opens[1:], [True]])[:len(at)]
-        return pd.DataFrame({"id": ids[row[opens]], "lo": lows[row[opens]] + at[opens],
-                             "hi": lows[row[closes]] + at[closes] + length})
-
-    tasks = max(1, open_anchors.count() // OPEN_ANCHORS_PER_TASK)
-    passages = docs.join(places, "id").select("id", "text", "pos", "anchor").mapInArrow(
-        cut, "anchor long, id long, lo long, passage binary")
-    return passages.groupBy(F.pmod("anchor", F.lit(tasks)).alias("task")).applyInPandas(match, "id long, lo long, hi long")
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                ids, at, passages = [], [], []
+                for i, text, pos in zip(*(c.to_pylist() for c in batch.slice(first, TEXTS_AT_ONCE).columns)):
+                    data = text.encode()
+                    ids += [i] * len(pos)
+                    at += pos
+                    passages += [data[max(0, p - before):p + length] for p in pos]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(passages, pa.binary())],
+                    names=["id", "pos", "passage"])
+
+    texts = docs.join(places.groupBy("id").agg(F.collect_list("pos").alias("pos")), "id").select("id", "text", "pos")
+    blocks = (texts.mapInArrow(cut, "id long, pos int, passage binary")
+              .selectExpr("*", f"explode(array(0, {step}, {2 * step})) AS back").where("back <= pos")
+              .selectExpr("id", "pos - back AS at", f"least(pos - back, {reach}) AS left", "passage",
+                          f"least(pos, {before}) - back AS skip")  # bytes of the passage before the core
+              .where(f"octet_length(passage) >= skip + {core}")
+              .selectExpr(f"xxhash64(substring(passage, skip + 1, {core})) AS core", "id", "at", "left",
+                          f"""concat(substring(passage, skip - left + 1, left),
+                                     substring(passage, skip + {core + 1}, {reach})) AS rest""")
+              .where(f"octet_length(rest) >= {reach}"))
+    found = stage(split_runs(blocks, "core", "struct(left, rest)", "at"))
+    whole = found.where("repeat").selectExpr(
+        "id", "cast(at - left AS long) AS lo", f"cast(at - left + octet_length(rest) + {core} AS long) AS hi")
+    strings = (found.where("NOT repeat")
+               .selectExpr("*", f"explode(sequence({reach} + left - octet_length(rest), left)) AS back")
+               .selectExpr("core", f"xxhash64(back, substring(rest, left - back + 1, {reach})) AS string",
+                           "id", "cast(at - back AS long) AS lo"))
+    again = strings.selectExpr("id", "lo", "rank() OVER (PARTITION BY core, string ORDER BY id, lo) > 1 AS repeat")
+    return whole.unionByName(again.where("repeat").selectExpr("id", "lo", f"lo + {length} AS hi"))
 
 
 def repeated_passages(docs: DataFrame, length: int = 100, size: int = 50) -> DataFrame:
     """(id, lo, hi) byte ranges of documents (id, text) that cover every string of ``length`` bytes
     which also starts earlier: in a document with a smaller id, or before in the same one."""
     stage = stager(docs.sparkSession, "repeated-text")
-    found = stage(anchor_rows(docs, length, size).selectExpr(
-        "*", "row_number() OVER (PARTITION BY anchor, around ORDER BY id, pos) > 1 AS repeat",
-        "min(around) OVER (PARTITION BY anchor) < max(around) OVER (PARTITION BY anchor) AS several")
-        .where("repeat OR several").selectExpr("if(repeat, null, anchor) AS anchor", "id", "pos"))
-    whole = found.where("anchor IS NULL").selectExpr(
+    found = stage(split_runs(anchor_rows(docs, length, size), "anchor", "around", "pos").select("id", "pos", "repeat"))
+    whole = found.where("repeat").selectExpr(
         "id", f"cast(greatest(pos - {length - size}, 0) AS long) AS lo", f"cast(pos + {length} AS long) AS hi")
-    return whole.unionByName(match_strings(found.where("anchor IS NOT NULL"), docs, length, size))
+    return whole.unionByName(match_strings(found.where("NOT repeat").select("id", "pos"), docs, length, size))
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "doc_id",
@@ -148,7 +152,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "d
              .agg(F.collect_list("lo").alias("_lo"), F.collect_list("hi").alias("_hi")))
 
     def clean(batches):
-        for batch in batches:
+        for batch in (b.slice(first, TEXTS_AT_ONCE) for b in batches for first in range(0, b.num_rows, TEXTS_AT_ONCE)):
             texts, out = batch.column(text_column), {name: [] for name in (text_column, *added)}
             for text, lo, hi in zip(texts.to_pylist(), batch.column("_lo").to_pylist(), batch.column("_hi").to_pylist()):
                 data = (text or "").encode()
