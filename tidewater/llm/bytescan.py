@@ -23,6 +23,14 @@ def mix(values):
     return values
 
 
+def small_batches(batches, rows=512):
+    """The same rows in smaller batches, so that few texts are held as Python objects at once, and
+    results go back to Spark in small buffers."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def text_blocks(texts, block_bytes=BLOCK_BYTES, block_rows=1 << 30):
     """Yields (first row, byte array, text starts with a final end) per block of rows.
     Null texts count as empty; a text longer than a block gets a block of its own."""

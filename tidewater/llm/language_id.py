@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..sinks.workspace import stager
 from ..sources.tables import read_table, spread
-from .bytescan import text_blocks
+from .bytescan import small_batches, text_blocks
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
@@ -149,7 +149,7 @@ def identify_languages(docs: DataFrame, weights: np.ndarray, centroids: pd.DataF
     floors = np.array([*centroids.groupby("lang", sort=False).floor.first(), 0.0])
 
     def predict(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             best = np.full(batch.num_rows, len(names) - 1)
             score, near = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for first, counts in gram_counts(batch.column(sent)) if len(names) > 1 else ():

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..sinks.workspace import stager
 from ..sources.tables import read_table, spread
+from .bytescan import small_batches
 from .tokenizer import build_encoder, default_vocabulary, encode, read_vocabulary
 
 
@@ -127,7 +128,7 @@ def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int, end_id:
 
     def cut(batches):
         encoder, part = build_encoder(sent.value), None
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, keep = [], []
             for i, (text, its_part) in enumerate(zip(batch.column(1), batch.column(2).to_pylist())):
                 if its_part != part:

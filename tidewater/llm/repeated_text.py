@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 
 from ..sinks.workspace import stager
 from ..sources.tables import read_table, spread
-from .bytescan import Powers, mix, prefix_sums, span_hashes, text_blocks
-
-TEXTS_AT_ONCE = 512  # texts held as Python objects at once
+from .bytescan import Powers, mix, prefix_sums, small_batches, span_hashes, text_blocks
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -92,17 +90,16 @@ def match_strings(places: DataFrame, docs: DataFrame, length: int, size: int) ->
     stage = stager(docs.sparkSession, "repeated-strings")
 
     def cut(batches):
-        for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                ids, at, passages = [], [], []
-                for i, text, pos in zip(*(c.to_pylist() for c in batch.slice(first, TEXTS_AT_ONCE).columns)):
-                    data = text.encode()
-                    ids += [i] * len(pos)
-                    at += pos
-                    passages += [data[max(0, p - before):p + length] for p in pos]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(passages, pa.binary())],
-                    names=["id", "pos", "passage"])
+        for batch in small_batches(batches):
+            ids, at, passages = [], [], []
+            for i, text, pos in zip(*(c.to_pylist() for c in batch.columns)):
+                data = text.encode()
+                ids += [i] * len(pos)
+                at += pos
+                passages += [data[max(0, p - before):p + length] for p in pos]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(passages, pa.binary())],
+                names=["id", "pos", "passage"])
 
     texts = docs.join(places.groupBy("id").agg(F.collect_list("pos").alias("pos")), "id").select("id", "text", "pos")
     blocks = (texts.mapInArrow(cut, "id long, pos int, passage binary")
@@ -152,7 +149,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "d
              .agg(F.collect_list("lo").alias("_lo"), F.collect_list("hi").alias("_hi")))
 
     def clean(batches):
-        for batch in (b.slice(first, TEXTS_AT_ONCE) for b in batches for first in range(0, b.num_rows, TEXTS_AT_ONCE)):
+        for batch in small_batches(batches):
             texts, out = batch.column(text_column), {name: [] for name in (text_column, *added)}
             for text, lo, hi in zip(texts.to_pylist(), batch.column("_lo").to_pylist(), batch.column("_hi").to_pylist()):
                 data = (text or "").encode()
