@@ -3,13 +3,16 @@ and the executor-side HTTP fetch with an injected transport."""
 
 import datetime as dt
 import os
+import ssl
+
+import pytest
 
 from tests.compare import assert_same_rows
 from tidewater.schemas import PROFILE_SCHEMA
 from tidewater.sinks.objectstore import configure_object_store, object_store_settings, session_settings
 from tidewater.sinks.tables import compact, export_csv, read_csv, read_current, replace_table
 from tidewater.sinks.topic import as_topic_rows, kafka_writer_options, write_topic_files
-from tidewater.sources.http import fetch_responses
+from tidewater.sources.http import Fetcher, fetch_responses
 from tidewater.sources.kafka import kafka_reader_options
 
 UTC = dt.timezone.utc
@@ -100,6 +103,16 @@ def test_fetch_responses_with_injected_api(spark):
     assert got[4].status == 200 and got[4].error is None and got[4].elapsed_ms >= 0
 
 
+def test_new_connections_share_the_trusted_certificates(monkeypatch):
+    loads, load = [], ssl.SSLContext.load_default_certs
+    monkeypatch.setattr(ssl.SSLContext, "load_default_certs", lambda self, *args: loads.append(1) or load(self, *args))
+    fetch = Fetcher(timeout=1)
+    for _ in range(3):
+        with pytest.raises(ConnectionRefusedError):  # nothing listens on this port
+            fetch("https://127.0.0.1:9/")
+    assert len(loads) == 1
+
+
 def test_configure_object_store_sets_bucket_scoped_settings(spark):
     # Made-up endpoint and keys.
     configure_object_store(spark, "http://store.example:9000", "made-up-key", "made-up-secret", bucket="checks")

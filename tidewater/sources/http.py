@@ -10,6 +10,7 @@ using them twice (see ``plans.fetch``).
 """
 
 import http.client
+import ssl
 import sys
 import time
 import urllib.parse
@@ -31,16 +32,28 @@ class Fetcher:
     def __init__(self, timeout: float = 10.0):
         self.timeout = timeout
         self._conns = {}
+        self._tls = None
 
     def _conn(self, parts):
         key = (parts.scheme, parts.hostname, parts.port)
         conn = self._conns.get(key)
         if conn is None:
-            cls = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
-            conn = cls(parts.hostname, parts.port, timeout=self.timeout)
+            if parts.scheme == "https":
+                conn = http.client.HTTPSConnection(parts.hostname, parts.port, timeout=self.timeout,
+                                                   context=self._tls_context())
+            else:
+                conn = http.client.HTTPConnection(parts.hostname, parts.port, timeout=self.timeout)
             self._conns[key] = conn
         return key, conn
 
+    def _tls_context(self):
+        """One for all connections: reading the trusted certificates takes longer than many requests."""
+        if self._tls is None:
+            self._tls = ssl.create_default_context()
+            self._tls.set_alpn_protocols(["http/1.1"])
+            self._tls.post_handshake_auth = True
+        return self._tls
+
     def __call__(self, url: str):
         parts = urllib.parse.urlsplit(url)
         target = parts.path or "/"
