@@ -12,6 +12,7 @@ from tidewater.plans.messages import latest_profile_per_username
 from tidewater.plans.streams import live_users_by_country
 from tidewater.schemas import MESSAGE_SCHEMA
 from tidewater.sources import read_table
+from tidewater.streaming import countries as live_counts
 from tidewater.streaming.countries import country_counts, country_of_messages, start_country_counts
 from tidewater.streaming.landing import run_to_end
 
@@ -45,6 +46,18 @@ def test_users_move_with_their_newest_message(spark, scratch):
         assert_same_rows(country_counts(spark, f"{scratch}/counts").collect(), expected)
 
 
+def test_many_users_share_few_entries_of_the_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(live_counts, "BLOCKS", 4, raising=False)
+    placed = spark.range(300).selectExpr("concat('user', id) AS username", "id AS at", "'t' AS topic", "0 AS partition",
+                                         "id AS offset", "if(id % 3 = 0, 'NO', 'IE') AS iso2")
+    placed.write.parquet(f"{scratch}/in/0")
+    stream = spark.readStream.schema(placed.schema).parquet(f"{scratch}/in/*")
+    query = start_country_counts(stream, f"{scratch}/counts", f"{scratch}/checkpoint", {"availableNow": True})
+    run_to_end(query)
+    assert {r.iso2: r.users for r in country_counts(spark, f"{scratch}/counts").collect()} == {"NO": 100, "IE": 200}
+    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= 4
+
+
 def test_counts_equal_those_of_the_latest_profiles(spark, sf001):
     latest = latest_profile_per_username(spark, sf001)
     lookup = enrich_with_country(latest, read_table(spark, sf001, "country_codes")).select("username", "iso2")

@@ -23,7 +23,11 @@ from tidewater.streaming.sessions import use_rocksdb
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 AGE = ["at", "topic", "partition", "offset"]
-MESSAGE = "at long, topic string, partition int, offset long, iso2 string"
+MESSAGE = ["username", *AGE, "iso2"]
+
+# Users are remembered in this many entries of the state. One entry for each user would cost a call of
+# the stream's Python code per user; with few entries, a small micro-batch would rewrite most of the state.
+BLOCKS = 1 << 14
 
 
 def country_of_messages(parsed: DataFrame, countries: DataFrame) -> DataFrame:
@@ -33,31 +37,35 @@ def country_of_messages(parsed: DataFrame, countries: DataFrame) -> DataFrame:
         "username", F.unix_micros("timestamp").alias("at"), *MESSAGE_POSITION, "iso2")
 
 
-def newest_per_user(batches):
+def newest_per_user(messages: pd.DataFrame) -> pd.DataFrame:
+    """One message per user; of copies, the last row."""
+    return messages.sort_values(AGE, kind="stable").drop_duplicates("username", keep="last")
+
+
+def newest_of_batches(batches):
     """Leaves one message per user of each batch, so that a busy account sends few rows to its task."""
-    for batch in batches:
-        yield batch.sort_values(AGE).drop_duplicates("username", keep="last")
+    return map(newest_per_user, batches)
 
 
 class CountryChanges(StatefulProcessor):
-    """Remembers a user's newest message; a newer one takes its place in the counts."""
+    """Remembers the newest message of every user of a block; a newer one takes its place in the counts."""
 
     def init(self, handle) -> None:
-        self.newest = handle.getValueState("newest", MESSAGE)
+        self.newest = handle.getValueState("newest", "username array<string>, at array<bigint>, topic array<string>, "
+                                           "partition array<int>, offset array<bigint>, iso2 array<string>")
 
     def handleInputRows(self, key, rows, timer_values):
-        known = self.newest.get()
-        known = tuple(known) if known else None
-        best = known
+        known = pd.DataFrame(dict(zip(MESSAGE, self.newest.get() or [[]] * len(MESSAGE))), dtype=object) \
+            .astype({"at": "int64", "partition": "int32", "offset": "int64"})
+        newest = known
         for batch in rows:
-            for at, topic, partition, offset, iso2 in batch[[*AGE, "iso2"]].itertuples(index=False):
-                message = (int(at), topic, int(partition), int(offset), iso2 if isinstance(iso2, str) else None)
-                if best is None or message[:4] > best[:4]:
-                    best = message
-        if best != known:
-            self.newest.update(best)
-            changes = [(best[4], best[0], 1)] + ([(known[4], known[0], -1)] if known else [])
-            yield pd.DataFrame(changes, columns=["iso2", "newest_at", "users"])
+            # A copy of a known message comes first and so changes nothing.
+            newest = newest_per_user(pd.concat([batch[MESSAGE], newest]))
+        changes = pd.concat([known.assign(users=-1), newest.assign(users=1)]).drop_duplicates(MESSAGE, keep=False)
+        if len(changes):
+            countries = [code if isinstance(code, str) else None for code in newest["iso2"]]
+            self.newest.update((*(newest[c].tolist() for c in MESSAGE[:-1]), countries))
+            yield changes[["iso2", "at", "users"]].rename(columns={"at": "newest_at"})
 
     def close(self) -> None:
         pass
@@ -67,8 +75,9 @@ def start_country_counts(placed: DataFrame, root: str, checkpoint: str, trigger:
     """Keeps the counts under ``root`` up to date with a stream of ``country_of_messages``. They are held
     by country and time of a user's newest message, so that ``newest_at`` can fall when users move."""
     use_rocksdb(placed.sparkSession)
-    newest = placed.mapInPandas(newest_per_user, placed.schema)
-    changes = newest.groupBy("username").transformWithStateInPandas(
+    newest = placed.mapInPandas(newest_of_batches, placed.schema)
+    blocks = newest.withColumn("block", F.expr(f"pmod(xxhash64(username), {BLOCKS})"))
+    changes = blocks.groupBy("block").transformWithStateInPandas(
         CountryChanges(), "iso2 string, newest_at long, users long", outputMode="Update", timeMode="None")
 
     def count(batch: DataFrame, batch_id: int) -> None:
